@@ -69,7 +69,7 @@ def snapshot_windows(key_dates: DataFrame, boxes: list[tuple]) -> DataFrame:
                  F.lit(float(d)).alias("lon_max"))
         for n, a, b, c, d in boxes
     ])
-    day = F.unix_timestamp(F.to_timestamp(F.date_format("fecha", "yyyy-MM-dd 00:00:00")))
+    day = F.unix_date(F.col("fecha")).cast("long") * F.lit(86400)
     return key_dates.select("fecha", "label", F.explode(box_array).alias("b")).select(
         "fecha", "label", "b.region", "b.lat_min", "b.lat_max", "b.lon_min", "b.lon_max",
         (day + F.lit(6 * 3600)).cast("long").alias("begin_ts"),
