@@ -58,7 +58,9 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
     # One row per column: a bounded side, broadcast.
     j = long.join(F.broadcast(stats), "column")
     b0 = F.floor((F.col("v") - F.col("lo")) / F.col("width")).cast("int")
-    lower = lambda b: F.col("lo") + b * F.col("width")
+    def lower(b):
+        return F.col("lo") + b * F.col("width")
+
     b1 = F.when(F.col("v") < lower(b0), b0 - 1).when(F.col("v") >= lower(b0 + 1), b0 + 1) \
         .otherwise(b0)
     counts = j.select("column", F.least(F.greatest(b1, F.lit(0)), F.lit(bins - 1)).alias("bin")) \

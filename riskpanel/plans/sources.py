@@ -382,3 +382,29 @@ def source_null_profile(spark: SparkSession, root: str) -> DataFrame:
                      F.col("__n").alias("n_rows"), F.col(f"n_{i}").alias("n_null"))
             for i, c in enumerate(df.columns)])).alias("x")).select("x.*")
     return profile("conflict_events").unionByName(profile("news_events"))
+
+
+# ---------------------------------------------------------------- saved web pages
+
+def wiki_table_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every wikitable-class HTML table, with table and row index."""
+    from riskpanel.operators.pages import extract_html_tables
+    return extract_html_tables(read_table(spark, root, "web_pages"))
+
+
+def news_article_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Titled, dated article links whose title mentions a maritime keyword."""
+    from riskpanel.operators.pages import extract_articles
+    return extract_articles(read_table(spark, root, "web_pages"))
+
+
+def notice_link_extract(spark: SparkSession, root: str, token: str = "incident") -> DataFrame:
+    """Distinct links inside HTML table rows whose URL contains the token."""
+    from riskpanel.operators.pages import extract_table_links
+    return extract_table_links(read_table(spark, root, "web_pages"), token)
+
+
+def page_body_text(spark: SparkSession, root: str, max_chars: int = 2000) -> DataFrame:
+    """Visible body text of each saved page, cut to ``max_chars``."""
+    from riskpanel.operators.pages import extract_body_text
+    return extract_body_text(read_table(spark, root, "web_pages"), max_chars)
