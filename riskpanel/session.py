@@ -97,3 +97,13 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
         sc.addPyFile(local)
     _SHIPPED.add(app)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage with a reliable checkpoint in the shared folder (eager).
+
+    Used after model scoring: the scored rows are small, and without the cut the optimizer
+    would inline large closed-form score expressions into every later filter and join.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
