@@ -22,7 +22,7 @@ from riskpanel.session import read_table, table_path, write_table
 from riskpanel.sources.conflict import CONFLICT_COLUMNS, decode_event_pages
 from riskpanel.sources.landing import append_days
 from riskpanel.sources.news import NEWS_COLUMNS, backfill_rows, file_day, first_added
-from riskpanel.sources.ships import parse_messages
+from riskpanel.operators.vessels import daily_traffic, message_rows, tanker_flags
 
 
 # ---------------------------------------------------------------- conflict events
@@ -247,55 +247,20 @@ def bulletin_month_type_crosstab(spark: SparkSession, root: str, year: int = 202
 # ---------------------------------------------------------------- vessel messages
 
 def _vessel_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Valid position and static messages, one per msg_id, with zone and UTC day."""
+    """Valid position and static messages, one per msg_id, with UTC arrival day."""
     msgs = read_table(spark, root, "ship_messages").select("msg_id", "received_at", "value")
-    parsed = parse_messages(msgs).filter(F.col("m.MessageType").isin(
-        "PositionReport", "ShipStaticData"))
-    flat = parsed.select(
-        "msg_id",
-        F.to_date(F.col("received_at")).alias("fecha"),
-        F.col("m.Metadata.MMSI").alias("mmsi"),
-        F.col("m.Metadata.Latitude").alias("lat"),
-        F.col("m.Metadata.Longitude").alias("lon"),
-        F.col("m.MessageType").alias("t"),
-        F.col("m.Message.PositionReport.Sog").alias("sog"),
-        F.col("m.Message.PositionReport.NavigationalStatus").alias("nav"),
-        F.col("m.Message.ShipStaticData.Type").alias("ship_type"),
-    ).dropDuplicates(["msg_id"])
-    return flat
-
-
-def _is_tanker():
-    return (F.col("t") == "ShipStaticData") & F.col("ship_type").between(80, 89)
+    return message_rows(msgs).dropDuplicates(["msg_id"])
 
 
 def vessels_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per zone and day: messages, distinct ships, tankers, mean speed and anchored ships.
 
-    Aggregated in two levels: (zone, day, vessel) first, which collapses a chatty vessel's
-    messages map-side, then (zone, day).  The tanker flag is a per-vessel aggregate joined at the
-    vessel level, so no join ever sees the raw message skew.
+    The tanker flag is a per-vessel aggregate joined at the (zone, day, vessel) level, so no join
+    ever sees the raw message skew of a chatty vessel.
     """
     rows = _vessel_rows(spark, root)
-    tankers = rows.filter(_is_tanker()).select("mmsi").distinct() \
-        .withColumn("tanker", F.lit(True))
-    placed = assign_zone(rows.drop("ship_type"), read_table(spark, root, "zones"), "lat", "lon")
-    pos = F.col("t") == "PositionReport"
-    per_vessel = placed.groupBy("zone", "fecha", "mmsi").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(pos, F.col("sog"))).alias("sog_sum"),
-        F.count(F.when(pos, F.col("sog"))).alias("sog_n"),
-        F.max(F.coalesce(pos & (F.col("nav") == 1), F.lit(False))).alias("anchored"),
-    ).join(tankers, "mmsi", "left")
-    m = F.col("mmsi").isNotNull()
-    return per_vessel.groupBy("zone", "fecha").agg(
-        F.count("mmsi").alias("n_ships"),
-        F.count_if(m & F.coalesce(F.col("tanker"), F.lit(False))).alias("n_tankers"),
-        (F.sum("sog_sum") / F.sum("sog_n")).alias("mean_sog"),
-        F.count_if(m & F.col("anchored")).alias("n_anchored"),
-        F.sum("n").alias("n_messages"),
-    ).select("zone", "fecha", "n_ships", "n_tankers", "mean_sog", "n_anchored",
-             F.col("n_messages").cast("long"))
+    placed = assign_zone(rows, read_table(spark, root, "zones"), "lat", "lon")
+    return daily_traffic(placed, tanker_flags(rows))
 
 
 def vessel_distinct_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:

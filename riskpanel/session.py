@@ -38,7 +38,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def workspace(spark: SparkSession, source_root: str) -> str:
     """Folder for tables derived from one input folder; stable across runs so jobs resume."""
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    from riskpanel import __version__
+    key = f"{os.path.abspath(source_root)}|{__version__}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/riskpanel/{tag}"
 
 
