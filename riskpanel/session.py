@@ -53,14 +53,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
-    """Write a stage as Parquet and return it read back, which also cuts the lineage."""
-    writer = df.write.mode(mode)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a table version as Parquet and return it read back (which also cuts the lineage).
+
+    Each call writes a new version folder under ``path`` (time-ordered names), so a DataFrame
+    read from an earlier version stays valid while later runs write theirs.
+    """
+    import time
+    import uuid
+
+    version = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(version)
+    return df.sparkSession.read.parquet(version)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
