@@ -43,9 +43,15 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
 
 def _append_new(spark: SparkSession, rows: DataFrame, table: str, key: str,
                 partition_by: list[str] | None = None) -> None:
-    """Append rows whose key is not stored yet."""
+    """Append rows whose key is not stored yet.
+
+    With ``partition_by`` the rows are hashed by the partition value first, so each partition
+    folder gets its files from one writer instead of one file per task.
+    """
     if path_exists(spark, table):
         rows = rows.join(spark.read.parquet(table).select(key), key, "left_anti")
+    if partition_by:
+        rows = rows.repartition(*partition_by)
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -114,7 +120,7 @@ def vessel_traffic_stream(spark: SparkSession, source: str, zones: DataFrame, me
             return
         _append_new(spark, fresh, messages, "msg_id", ["fecha"])
         stored = spark.read.parquet(messages).filter(F.col("fecha").isin(days))
-        (daily_traffic(stored).write.mode("overwrite")
+        (daily_traffic(stored).repartition("fecha").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("fecha").parquet(daily))
         fresh.unpersist()
 
