@@ -52,6 +52,26 @@ def conflict_daily(events: DataFrame, prefix: str = "acled_region", keys=None,
     return rollup_daily(events, date_col, m, keys)
 
 
+def conflict_daily_with_box(events: DataFrame, box, keys=None, date_col: str = "event_date",
+                            wide: str = "acled_region", inner: str = "acled_hormuz") -> DataFrame:
+    """Wide-area and in-box conflict measures per day in one aggregate (one scan, one shuffle)."""
+    t = F.col("event_type")
+    _, lat_min, lat_max, lon_min, lon_max = box
+    inside = F.coalesce(F.col("latitude").between(lat_min, lat_max)
+                        & F.col("longitude").between(lon_min, lon_max), F.lit(False))
+    fat = F.col("fatalities").cast("long")
+    m = {
+        f"{wide}_n_eventos": F.count(t),
+        f"{wide}_n_violentos": _count_if(t.isin(VIOLENT_TYPES)),
+        f"{wide}_fatalities": _sum0(fat),
+        f"{wide}_n_explosions": _count_if(t == F.lit(EXPLOSIONS)),
+        f"{inner}_n_eventos": F.count(F.when(inside, t)),
+        f"{inner}_n_violentos": _count_if(inside & t.isin(VIOLENT_TYPES)),
+        f"{inner}_fatalities": _sum0(F.when(inside, fat)),
+    }
+    return rollup_daily(events, date_col, m, keys)
+
+
 def news_daily(news: DataFrame, keys=None, date_col: str = "fecha",
                quadclass: int = CONFLICT_QUADCLASS) -> DataFrame:
     """Event count, Goldstein mean and min, mention and article sums, conflict count."""

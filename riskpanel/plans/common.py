@@ -16,16 +16,27 @@ PERIOD_START = "2024-01-01"
 PERIOD_END = "2024-12-31"
 
 
-def conflict_events(spark: SparkSession, root: str) -> DataFrame:
-    """Landed conflict events, one row per event id."""
-    return distinct_events(read_table(spark, root, "conflict_events"))
+def conflict_events(spark: SparkSession, root: str, columns: list[str] | None = None
+                    ) -> DataFrame:
+    """Landed conflict events, one row per event id (only ``columns`` when given)."""
+    return distinct_events(read_table(spark, root, "conflict_events"), columns=columns)
 
 
 def backfilled_news(spark: SparkSession, root: str, start: str = PERIOD_START,
-                    end: str = PERIOD_END, preset: dict = NEWS_BACKFILL) -> DataFrame:
-    """News rows of the backfill: file day in range, relevant, first landed per event id."""
+                    end: str = PERIOD_END, preset: dict = NEWS_BACKFILL,
+                    columns: list[str] | None = None) -> DataFrame:
+    """News rows of the backfill: file day in range, relevant, first landed per event id.
+
+    With ``columns`` only those are carried through the dedup, so the scan reads just them and
+    the relevance columns.
+    """
     news = read_table(spark, root, "news_events")
-    return first_added(backfill_rows(news, preset, start, end).drop("__file_day"))
+    rows = backfill_rows(news, preset, start, end).drop("__file_day")
+    if columns is not None:
+        keep = ["GlobalEventID", "DATEADDED"] + [c for c in columns
+                                                 if c not in ("GlobalEventID", "DATEADDED")]
+        rows = rows.select(*keep)
+    return first_added(rows)
 
 
 def refined_news(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskpanel.functions.columns import yyyymmdd_to_date
 from riskpanel.operators import panel as P
 from riskpanel.operators import rollups as R
-from riskpanel.operators.geo import assign_zone, filter_bbox
+from riskpanel.operators.geo import assign_zone
 from riskpanel.plans import common as C
 from riskpanel.presets import HORMUZ_BOX, MA7_COLUMNS, VIOLENT_TYPES
 from riskpanel.session import read_table
@@ -32,14 +32,13 @@ DOUBLE_COLUMNS = {"gdelt_goldstein_mean", "gdelt_goldstein_min", "opensky_alt_me
 
 def source_rollups(spark: SparkSession, root: str) -> list[DataFrame]:
     """The five sources' daily rollups, each aggregated before any join."""
-    events = C.conflict_events(spark, root).select(
-        "event_date", "event_type", "fatalities", "latitude", "longitude")
-    region = R.conflict_daily(events, "acled_region")
-    box = R.conflict_daily(filter_bbox(events, HORMUZ_BOX), "acled_hormuz", with_explosions=False)
-    conflict = region.join(box, "fecha", "full")
-    news = C.backfilled_news(spark, root).select(
-        yyyymmdd_to_date("Day").alias("fecha"), "GoldsteinScale", "NumMentions", "NumArticles",
-        "QuadClass")
+    events = C.conflict_events(spark, root, ["event_date", "event_type", "fatalities",
+                                             "latitude", "longitude"])
+    conflict = R.conflict_daily_with_box(events, HORMUZ_BOX)
+    news = C.backfilled_news(
+        spark, root, columns=["Day", "GoldsteinScale", "NumMentions", "NumArticles", "QuadClass"]
+    ).select(yyyymmdd_to_date("Day").alias("fecha"), "GoldsteinScale", "NumMentions",
+             "NumArticles", "QuadClass")
     flights = C.flight_states(spark, root).select("fecha", "icao24", "on_ground",
                                                   "baro_altitude", "velocity")
     return [
@@ -78,8 +77,8 @@ def zone_daily_activity(spark: SparkSession, root: str, start: str = C.PERIOD_ST
     """Per zone and day: conflict, news, incident and hotspot activity, with a risk flag."""
     zones = read_table(spark, root, "zones")
     conflict = assign_zone(
-        C.conflict_events(spark, root).select("event_date", "event_type", "fatalities",
-                                              "latitude", "longitude"),
+        C.conflict_events(spark, root, ["event_date", "event_type", "fatalities", "latitude",
+                                        "longitude"]),
         zones, "latitude", "longitude")
     news = assign_zone(C.refined_news(spark, root).select(
         "fecha", "QuadClass", "ActionGeo_Lat", "ActionGeo_Long"), zones, "ActionGeo_Lat",

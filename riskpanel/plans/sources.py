@@ -39,7 +39,8 @@ def conflict_pages_ingest(spark: SparkSession, root: str, countries: list[str] |
 
 def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Frequency of conflict event types, most common first (ties by type name)."""
-    counts = C.conflict_events(spark, root).filter(F.col("event_type").isNotNull()) \
+    counts = C.conflict_events(spark, root, ["event_type"]) \
+        .filter(F.col("event_type").isNotNull()) \
         .groupBy("event_type").agg(F.count(F.lit(1)).alias("n"))
     # One row per distinct type: ranking the aggregate in one window is cheap.
     w = Window.orderBy(F.desc("n"), "event_type")
@@ -50,7 +51,8 @@ def violent_type_crosstab(spark: SparkSession, root: str) -> DataFrame:
     """Per day, counts of each violent event type, zero-filled."""
     names = {"Battles": "battles", "Explosions/Remote violence": "explosions",
              "Violence against civilians": "violence_civilians"}
-    ev = C.conflict_events(spark, root).filter(F.col("event_type").isin(VIOLENT_TYPES))
+    ev = C.conflict_events(spark, root, ["event_date", "event_type"]) \
+        .filter(F.col("event_type").isin(VIOLENT_TYPES))
     wide = ev.groupBy("event_date").pivot("event_type", list(names)).count().na.fill(0)
     return wide.select("event_date", *[F.col(f"`{k}`").cast("long").alias(v)
                                        for k, v in names.items()])
@@ -321,7 +323,7 @@ def source_coverage(spark: SparkSession, root: str) -> DataFrame:
     ais = read_table(spark, root, "ship_messages").select("msg_id", "received_at") \
         .dropDuplicates(["msg_id"]).select(F.to_date("received_at").alias("d"))
     parts = [
-        summary("acled", C.conflict_events(spark, root).select("event_date"), "event_date"),
+        summary("acled", C.conflict_events(spark, root, ["event_date"]), "event_date"),
         summary("gdelt", C.refined_news(spark, root).select("fecha", "AvgTone"), "fecha",
                 "AvgTone"),
         summary("opensky", C.flight_states(spark, root).select("fecha"), "fecha"),

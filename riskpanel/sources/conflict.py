@@ -21,9 +21,15 @@ _PAGE = T.StructType([
 ])
 
 
-def distinct_events(events: DataFrame, key: str = "event_id_cnty") -> DataFrame:
-    """One row per event id; rows sharing an id are copies from paging overlap."""
-    return events.dropDuplicates([key])
+def distinct_events(events: DataFrame, key: str = "event_id_cnty",
+                    columns: list[str] | None = None) -> DataFrame:
+    """One row per event id; rows sharing an id are copies from paging overlap.
+
+    Because repeats are exact copies, this is a hash ``distinct`` over the id and the columns
+    the caller needs (partial aggregation drops local copies before the shuffle), not a sort.
+    """
+    cols = [key] + [c for c in (columns or [c for c in events.columns if c != key]) if c != key]
+    return events.select(*cols).distinct()
 
 
 def decode_event_pages(pages: DataFrame, countries: list[str] | None = None,
