@@ -79,11 +79,18 @@ class Scaler:
             for c, m, s in zip(self.features, self.shift, self.scale)
         })
 
+    @classmethod
+    def from_df(cls, df: DataFrame) -> "Scaler":
+        """Reload a saved scaler table (position, feature, shift, scale, kind)."""
+        rows = sorted(df.collect(), key=lambda r: r.position)
+        return cls([r.feature for r in rows], [r.shift for r in rows], [r.scale for r in rows],
+                   rows[0].kind if rows else "standard")
+
     def to_df(self, spark):
         return spark.createDataFrame(
-            [(c, float(m), float(s), self.kind) for c, m, s in
-             zip(self.features, self.shift, self.scale)],
-            "feature string, shift double, scale double, kind string")
+            [(i, c, float(m), float(s), self.kind) for i, (c, m, s) in
+             enumerate(zip(self.features, self.shift, self.scale))],
+            "position int, feature string, shift double, scale double, kind string")
 
 
 def fit_standard(train: DataFrame, features: list[str]) -> Scaler:

@@ -251,7 +251,8 @@ def bulletin_month_type_crosstab(spark: SparkSession, root: str, year: int = 202
 def _vessel_rows(spark: SparkSession, root: str) -> DataFrame:
     """Valid position and static messages, one per msg_id, with UTC arrival day."""
     msgs = read_table(spark, root, "ship_messages").select("msg_id", "received_at", "value")
-    return message_rows(msgs).dropDuplicates(["msg_id"])
+    # redelivered messages are exact copies: a hash distinct over the narrow parsed rows
+    return message_rows(msgs).distinct()
 
 
 def vessels_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -321,7 +322,7 @@ def source_coverage(spark: SparkSession, root: str) -> DataFrame:
         ).select(F.lit(name).alias("source"), "*")
 
     ais = read_table(spark, root, "ship_messages").select("msg_id", "received_at") \
-        .dropDuplicates(["msg_id"]).select(F.to_date("received_at").alias("d"))
+        .distinct().select(F.to_date("received_at").alias("d"))
     parts = [
         summary("acled", C.conflict_events(spark, root, ["event_date"]), "event_date"),
         summary("gdelt", C.refined_news(spark, root).select("fecha", "AvgTone"), "fecha",

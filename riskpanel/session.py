@@ -116,3 +116,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written with ``write_table``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)
+                   if s.isDirectory() and s.getPath().getName().startswith("v"))
+    if not names:
+        raise FileNotFoundError(path)
+    return spark.read.parquet(f"{path}/{names[-1]}")
