@@ -55,6 +55,10 @@ class _TableReader(HTMLParser):
             self.raw += 1
             return
         if tag == "table":
+            if self.depth == 1 and self.cell is None:
+                # a table tag outside any cell closes the open table (it cannot nest there)
+                self._close_row()
+                self.depth = 0
             if self.depth == 0 and "wikitable" in _classes(attrs):
                 self.tables.append([])
                 self.depth = 1

@@ -44,3 +44,10 @@ def test_table_job(spark):
     pages = spark.createDataFrame([(1, "u", PAGE)], "page_id long, url string, html string")
     rows = extract_html_tables(pages).collect()
     assert len(rows) == 4 and rows[0].source == "u"
+
+
+def test_unclosed_table_then_another():
+    # made-up page for the test: the first table is never closed
+    page = ("<body><table class='wikitable'><tr><th>A</th></tr><tr><td>1</td></tr>"
+            "<table class='wikitable'><tr><th>B</th></tr><tr><td>2</td></tr></table></body>")
+    assert wiki_tables(page) == [(0, 0, {"A": "1"}), (1, 0, {"B": "2"})]
