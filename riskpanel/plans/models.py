@@ -17,9 +17,9 @@ from riskpanel.models import neighbors as NB
 from riskpanel.models import recipes as RC
 from riskpanel.operators.ordering import gaussian, index_within, uniform
 from riskpanel.operators.panel import risk_code, risk_name
-from riskpanel.plans.panel import risk_panel_build
+from riskpanel.plans.panel import labelled_panel, risk_panel_build
 from riskpanel.presets import PROFILE_COLUMNS, RISK_LEVELS
-from riskpanel.session import table_path, write_table
+from riskpanel.session import cached_stage, table_path, write_table
 
 SPLITS = ["train", "val", "test"]
 KNN_KS = [3, 5, 7, 9, 11, 15]
@@ -35,10 +35,14 @@ def _pool_map(fn, items, workers: int = WORKERS):
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned, encoded, split (unscaled) panel with a day-number row id, materialised."""
-    df = FE.prepare(risk_panel_build(spark, root)).withColumn(
-        "rid", F.unix_date("fecha").cast("long"))
-    return write_table(df, table_path(spark, root, "prepared_panel"))
+    """Cleaned, encoded, split (unscaled) panel with a day-number row id.
+
+    A cached stage: built once per state of the input folder, then read back by every job.
+    """
+    def build():
+        return FE.prepare(labelled_panel(spark, root)).withColumn(
+            "rid", F.unix_date("fecha").cast("long"))
+    return cached_stage(spark, root, "prepared_panel", build)
 
 
 def _scaled(spark: SparkSession, root: str) -> tuple[DataFrame, FE.Scaler]:
@@ -138,7 +142,7 @@ def nb_error_days(spark: SparkSession, root: str) -> DataFrame:
     """Validation days the Gaussian model gets wrong, with four raw panel context values."""
     _, _, pred = _gaussian(spark, root)
     wrong = pred.filter((F.col("split") == "val") & (F.col("pred") != F.col("target")))
-    panel = risk_panel_build(spark, root).select(
+    panel = labelled_panel(spark, root).select(
         "fecha", "gdelt_n_eventos", "gdelt_goldstein_min", "ukmto_n_incidentes",
         "maritime_severidad_max")
     return wrong.select("fecha", risk_name("target").alias("real"),
@@ -307,7 +311,7 @@ def consensus_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Combined verdict of the k-NN and forest recipes with confidence and rule-based reasons."""
     rows, knn, forest = _shock_models(spark, root)
     scored = rows.filter(F.col("split").isin("val", "test"))
-    return _consensus(knn.predict(scored), forest.predict(scored), risk_panel_build(spark, root))
+    return _consensus(knn.predict(scored), forest.predict(scored), labelled_panel(spark, root))
 
 
 def extreme_value_check(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from riskpanel.operators import rollups as R
 from riskpanel.operators.geo import assign_zone
 from riskpanel.plans import common as C
 from riskpanel.presets import HORMUZ_BOX, MA7_COLUMNS, VIOLENT_TYPES
-from riskpanel.session import read_table
+from riskpanel.session import cached_stage, read_table
 
 SOURCE_PANEL_COLUMNS = [
     "fecha",
@@ -72,6 +72,15 @@ def risk_panel_build(spark: SparkSession, root: str) -> DataFrame:
     return risk_panel(source_daily_panel(spark, root))
 
 
+def labelled_panel(spark: SparkSession, root: str) -> DataFrame:
+    """``risk_panel_build`` as a cached stage, for the jobs that profile or model it.
+
+    Built once per state of the input folder (see ``cached_stage``) and read back afterwards,
+    so profile and model jobs never rerun the raw-feed pipeline.
+    """
+    return cached_stage(spark, root, "risk_panel", lambda: risk_panel_build(spark, root))
+
+
 def zone_daily_activity(spark: SparkSession, root: str, start: str = C.PERIOD_START,
                         end: str = C.PERIOD_END) -> DataFrame:
     """Per zone and day: conflict, news, incident and hotspot activity, with a risk flag."""

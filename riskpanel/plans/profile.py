@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from riskpanel.operators import profile as PR
 from riskpanel.operators.panel import risk_code
-from riskpanel.plans.panel import risk_panel_build
+from riskpanel.plans.panel import labelled_panel
 from riskpanel.presets import CHART_COLUMNS, RISK_LEVELS
 
 KEY_COLUMNS = ("fecha", "nivel_riesgo")
 
 
 def _panel(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    panel = risk_panel_build(spark, root)
+    panel = labelled_panel(spark, root)
     return panel, PR.numeric_columns(panel, KEY_COLUMNS)
 
 

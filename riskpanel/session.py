@@ -123,8 +123,37 @@ def latest_version(spark: SparkSession, path: str) -> DataFrame:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        raise FileNotFoundError(path)
     names = sorted(s.getPath().getName() for s in fs.listStatus(p)
-                   if s.isDirectory() and s.getPath().getName().startswith("v"))
+                   if s.isDirectory() and s.getPath().getName().startswith("v")
+                   and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
     if not names:
         raise FileNotFoundError(path)
     return spark.read.parquet(f"{path}/{names[-1]}")
+
+
+def input_fingerprint(spark: SparkSession, root: str) -> str:
+    """Hash of the input folder's file listing (path, size, modification time), from metadata."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(p, True)
+    entries = []
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
+def cached_stage(spark: SparkSession, root: str, name: str, build) -> DataFrame:
+    """A derived table built once per state of the input folder and reused afterwards.
+
+    The stage lives under the workspace, keyed by the input fingerprint, so newly landed data
+    gives a new key and a fresh build; ``build()`` returns the DataFrame to write.
+    """
+    path = f"{workspace(spark, root)}/stages/{name}-{input_fingerprint(spark, root)}"
+    try:
+        return latest_version(spark, path)
+    except FileNotFoundError:
+        return write_table(build(), path)
