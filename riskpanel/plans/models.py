@@ -15,9 +15,9 @@ from riskpanel.models import features as FE
 from riskpanel.models import metrics as ME
 from riskpanel.models import neighbors as NB
 from riskpanel.models import recipes as RC
-from riskpanel.operators.ordering import gaussian, index_within, uniform
-from riskpanel.operators.panel import risk_code, risk_name
-from riskpanel.plans.panel import labelled_panel, risk_panel_build
+from riskpanel.operators.ordering import gaussian
+from riskpanel.operators.panel import risk_name
+from riskpanel.plans.panel import labelled_panel
 from riskpanel.presets import PROFILE_COLUMNS, RISK_LEVELS
 from riskpanel.session import cached_stage, table_path, write_table
 

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskpanel.functions.columns import yyyymmdd_to_date
 from riskpanel.models import metrics as ME
