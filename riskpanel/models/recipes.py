@@ -26,6 +26,13 @@ def class_weights(train: DataFrame, label: str = "target") -> dict[int, float]:
     return {c: n / (len(counts) * m) for c, m in counts.items()}
 
 
+def stable_order(df: DataFrame, key: str = "rid") -> DataFrame:
+    """Rows range-partitioned and sorted by a unique key, so seeded samplers see the same rows
+    in the same order on every run (bagging and k-means seeding depend on row order)."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, key).sortWithinPartitions(key)
+
+
 def with_weights(df: DataFrame, weights: dict[int, float], label: str = "target",
                  out: str = "w") -> DataFrame:
     m = F.create_map(*[x for c, w in weights.items() for x in (F.lit(c), F.lit(float(w)))])
@@ -205,7 +212,7 @@ def fit_forest(train: DataFrame, features: list[str], n_select: int = 15, trees:
     z = scaler.apply(train).select("rid", "target", *selected)
     resampled = NB.tomek_clean(NB.smote(z, selected, k=smote_k, seed=seed), selected)
     weighted = with_weights(resampled, class_weights(resampled))
-    vec = VectorAssembler(inputCols=selected, outputCol="__v").transform(weighted)
+    vec = VectorAssembler(inputCols=selected, outputCol="__v").transform(stable_order(weighted))
     rf = RandomForestClassifier(featuresCol="__v", labelCol="target", weightCol="w",
                                 predictionCol="__pred", rawPredictionCol="__raw",
                                 probabilityCol="__prob", numTrees=trees, maxDepth=depth,
