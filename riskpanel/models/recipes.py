@@ -27,10 +27,10 @@ def class_weights(train: DataFrame, label: str = "target") -> dict[int, float]:
 
 
 def stable_order(df: DataFrame, key: str = "rid") -> DataFrame:
-    """Rows range-partitioned and sorted by a unique key, so seeded samplers see the same rows
+    """Rows hash-partitioned and sorted by a unique key, so seeded samplers see the same rows
     in the same order on every run (bagging and k-means seeding depend on row order)."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, key).sortWithinPartitions(key)
+    return df.repartition(n, key).sortWithinPartitions(key)
 
 
 def with_weights(df: DataFrame, weights: dict[int, float], label: str = "target",

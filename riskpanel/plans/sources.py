@@ -61,7 +61,7 @@ def violent_type_crosstab(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- news events
 
 def news_backfill(spark: SparkSession, root: str, start: str = C.PERIOD_START,
-                  end: str = C.PERIOD_END, batch_days: int = 10) -> DataFrame:
+                  end: str = C.PERIOD_END, batch_days: int = 31) -> DataFrame:
     """Resumable backfill of relevant news events, appended by file day, one row per event id."""
     news = read_table(spark, root, "news_events")
     rows = backfill_rows(news, NEWS_BACKFILL, start, end).withColumnRenamed("__file_day",

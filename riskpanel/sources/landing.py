@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpanel.session import path_exists
+from riskpanel.session import materialize, path_exists
 
 
 def loaded_days(spark: SparkSession, table: str, day_col: str) -> set:
@@ -23,7 +23,7 @@ def loaded_days(spark: SparkSession, table: str, day_col: str) -> set:
 
 
 def append_days(spark: SparkSession, rows: DataFrame, table: str, day_col: str, id_col: str,
-                dedup: Callable[[DataFrame], DataFrame], batch_days: int = 10) -> DataFrame:
+                dedup: Callable[[DataFrame], DataFrame], batch_days: int = 31) -> DataFrame:
     """Append the days of ``rows`` not yet in ``table``, ``batch_days`` days per write.
 
     Within a batch ``dedup`` keeps one row per id; ids already stored are left out (anti join on
@@ -31,9 +31,14 @@ def append_days(spark: SparkSession, rows: DataFrame, table: str, day_col: str,
     of order still give one row per id.
     """
     done = loaded_days(spark, table, day_col)
+    todo = rows.filter(~F.col(day_col).isin(list(done))) if done else rows
+    # the rows still to load are read from the source once and kept in the shared folder,
+    # so every batch below filters that copy instead of scanning the source again
+    todo = materialize(todo)
     # The pending list is at most one entry per calendar day of the range.
-    pending = sorted(r[0] for r in rows.select(day_col).distinct().collect()
-                     if r[0] is not None and r[0] not in done)
+    pending = sorted(r[0] for r in todo.select(day_col).distinct().collect()
+                     if r[0] is not None)
+    rows = todo
     for i in range(0, len(pending), batch_days):
         chunk = pending[i:i + batch_days]
         batch = dedup(rows.filter(F.col(day_col).isin(chunk)))

@@ -56,3 +56,26 @@ def test_jobs_on_odd_tables(spark):
     assert sorted(r.rank for r in et) == list(range(1, len(et) + 1))
     manifest = sources.news_manifest_select(spark, odd).collect()
     assert all(r.url.count(" ") == 0 and "export" in r.url for r in manifest)
+
+
+def test_approximate_counts_and_quantiles_keep_their_laws(spark, sf01):
+    exact = {(r.zone, r.fecha): r for r in sources.vessels_daily(spark, sf01).collect()}
+    approx = {(r.zone, r.fecha): r for r in sources.vessel_distinct_approx(spark, sf01).collect()}
+    assert exact.keys() == approx.keys()
+    for key, e in exact.items():
+        a = approx[key]
+        assert a.n_messages == e.n_messages
+        if e.n_ships < 20:
+            assert abs(a.n_ships_approx - e.n_ships) <= 1
+        else:
+            assert abs(a.n_ships_approx - e.n_ships) <= 0.05 * e.n_ships
+    news = spark.read.parquet(f"{sf01}/news_events.parquet")
+    for r in sources.news_describe_approx(spark, sf01).collect():
+        vals = sorted(x[0] for x in news.select(F.col(r.column).cast("double")).collect()
+                      if x[0] is not None and x[0] == x[0])
+        n = len(vals)
+        assert r["count"] == n and r["min"] == vals[0] and r["max"] == vals[-1]
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            lo = sum(1 for x in vals if x < v)
+            hi = sum(1 for x in vals if x <= v)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
