@@ -59,3 +59,8 @@ def in_box(lat: str | Column, lon: str | Column, box) -> Column:
     return F.coalesce(
         col(lat).between(lat_min, lat_max) & col(lon).between(lon_min, lon_max), F.lit(False)
     )
+
+
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(c)) / 86400).cast("int"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskpanel.functions.columns import utc_date
 from riskpanel.sources.ships import MESSAGE_TYPES, parse_messages
 
 DAILY_COLUMNS = ["zone", "fecha", "n_ships", "n_tankers", "mean_sog", "n_anchored", "n_messages"]
@@ -15,7 +16,7 @@ def message_rows(messages: DataFrame) -> DataFrame:
     parsed = parse_messages(messages).filter(F.col("m.MessageType").isin(MESSAGE_TYPES))
     return parsed.select(
         "msg_id", "received_at",
-        F.to_date(F.col("received_at")).alias("fecha"),
+        utc_date("received_at").alias("fecha"),
         F.col("m.Metadata.MMSI").alias("mmsi"),
         F.col("m.Metadata.Latitude").alias("lat"),
         F.col("m.Metadata.Longitude").alias("lon"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskpanel.functions.columns import strip, yyyymmdd_to_date
+from riskpanel.functions.columns import strip, utc_date, yyyymmdd_to_date
 from riskpanel.operators import rollups as R
 from riskpanel.operators.bulletins import (
     extract_archive_rows,
@@ -322,7 +322,7 @@ def source_coverage(spark: SparkSession, root: str) -> DataFrame:
         ).select(F.lit(name).alias("source"), "*")
 
     ais = read_table(spark, root, "ship_messages").select("msg_id", "received_at") \
-        .distinct().select(F.to_date("received_at").alias("d"))
+        .distinct().select(utc_date("received_at").alias("d"))
     parts = [
         summary("acled", C.conflict_events(spark, root, ["event_date"]), "event_date"),
         summary("gdelt", C.refined_news(spark, root).select("fecha", "AvgTone"), "fecha",

@@ -79,3 +79,17 @@ def test_approximate_counts_and_quantiles_keep_their_laws(spark, sf01):
             lo = sum(1 for x in vals if x < v)
             hi = sum(1 for x in vals if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark, sf001):
+    before = {(r.zone, r.fecha): r.n_messages for r in sources.vessels_daily(spark, sf001).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        after = {(r.zone, r.fecha): r.n_messages
+                 for r in sources.vessels_daily(spark, sf001).collect()}
+        off_midnight = sources.normalize_events(spark, sf001).filter(
+            F.col("ts").isNotNull() & (F.unix_seconds("ts") % 86400 != 0)).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert after == before
+    assert off_midnight == 0
