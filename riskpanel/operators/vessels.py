@@ -56,7 +56,7 @@ def daily_traffic(placed: DataFrame, tankers: DataFrame | None = None) -> DataFr
     return per_vessel.groupBy("zone", "fecha").agg(
         F.count("mmsi").alias("n_ships"),
         F.count_if(m & F.col("tanker")).alias("n_tankers"),
-        (F.sum("sog_sum") / F.sum("sog_n")).alias("mean_sog"),
+        F.try_divide(F.sum("sog_sum"), F.sum("sog_n")).alias("mean_sog"),
         F.count_if(m & F.col("anchored")).alias("n_anchored"),
         F.sum("n").cast("long").alias("n_messages"),
     ).select(*DAILY_COLUMNS)
