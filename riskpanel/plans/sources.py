@@ -79,13 +79,13 @@ def news_manifest_select(spark: SparkSession, root: str, token: str = "export")
     """Export file URLs from file-list lines of exactly three space-separated fields."""
     lines = read_table(spark, root, "news_manifest").select("line_id", "line")
     parts = lines.select("line_id", F.split(strip("line"), " ", -1).alias("p"))
-    ok = parts.filter((F.size("p") == 3) & F.col("p")[2].contains(token))
-    url = F.col("p")[2]
+    url = F.get(F.col("p"), 2)
+    ok = parts.filter((F.size("p") == 3) & F.coalesce(url.contains(token), F.lit(False)))
     stamp = F.regexp_extract(url, r"(\d{14})\.export", 1)
     return ok.select(
         "line_id",
         url.alias("url"),
-        F.col("p")[0].try_cast("long").alias("size"),
+        F.get(F.col("p"), 0).try_cast("long").alias("size"),
         F.when(stamp != "", stamp).alias("file_stamp"),
     )
 
