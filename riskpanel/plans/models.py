@@ -317,11 +317,11 @@ def consensus_alerts(spark: SparkSession, root: str) -> DataFrame:
 def extreme_value_check(spark: SparkSession, root: str) -> DataFrame:
     """Latest day with fatalities at 5x their maximum and shock 15 must be scored ALTO."""
     rows, knn, forest = _shock_models(spark, root)
-    stats = rows.agg(F.max("fecha").alias("last"), F.max("acled_region_fatalities").alias("mx")) \
-        .first()
-    raw_max = F.expm1(F.lit(stats.mx))
-    latest = rows.filter(F.col("fecha") == F.lit(stats.last)).withColumns({
-        "acled_region_fatalities": F.log1p(raw_max * 5),
+    last = rows.agg(F.max("fecha")).first()[0]
+    # the maximum is over every panel date, on the raw scale; the models see log1p of it
+    raw_max = labelled_panel(spark, root).agg(F.max("acled_region_fatalities")).first()[0] or 0
+    latest = rows.filter(F.col("fecha") == F.lit(last)).withColumns({
+        "acled_region_fatalities": F.log1p(F.lit(5.0 * raw_max)),
         "shock_letalidad": F.lit(15.0),
     })
     a = knn.predict(latest).select("fecha", "pred")
