@@ -40,12 +40,6 @@ def _owner(doc: str, flag: Column) -> Column:
     return F.max(F.when(flag, F.col("pos"))).over(w)
 
 
-def _ordered_join(c: str, sep: str = " ") -> Column:
-    """Lines of a block joined in line order."""
-    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", c))),
-                                    lambda s: s[c]), sep)
-
-
 def extract_archive_rows(pages: DataFrame) -> DataFrame:
     """Archive lines: reference, day-first (else month-first) date, time, name, month, update flag."""
     pat = "(?U)" + ARCHIVE_LINE

@@ -9,8 +9,6 @@ priority among the candidate boxes wins per row.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,9 +91,3 @@ def _assign_zone_by_grid(df: DataFrame, zones: DataFrame, lat: str, lon: str, ou
     how = "left" if keep_unplaced else "inner"
     return rows.drop("cell_lat", "cell_lon").join(best, rid, how).drop(rid)
 
-
-def grid_cells_per_box(box) -> int:
-    """How many one-degree cells a box spans (bounds the grid join's fan-out)."""
-    _, lat_min, lat_max, lon_min, lon_max = box
-    return (math.floor(lat_max) - math.floor(lat_min) + 1) * (
-        math.floor(lon_max) - math.floor(lon_min) + 1)

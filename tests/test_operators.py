@@ -122,3 +122,18 @@ def test_knn_matches_brute_force(spark):
             for j in idx:
                 w[labels[j]] += 1 / d[j]
         assert preds[100 + i] == int(np.argmax(w))
+
+
+def test_grid_zone_join_matches_inline_placement(spark, sf001):
+    from riskpanel.operators.geo import _assign_zone_by_grid, assign_zone
+    zones = spark.read.parquet(f"{sf001}/zones.parquet")
+    pts = spark.read.parquet(f"{sf001}/hotspots.parquet").select("latitude", "longitude", "frp") \
+        .unionByName(spark.createDataFrame([(27.5, 58.0, 1.0), (None, 56.0, 2.0), (0.0, 0.0, 3.0)],
+                                           "latitude double, longitude double, frp double"))
+    def key(r):
+        return tuple(str(x) for x in (r.latitude, r.longitude, r.frp, r.zone))
+    inline = sorted(key(r) for r in
+                    assign_zone(pts, zones, "latitude", "longitude", keep_unplaced=True).collect())
+    grid = sorted(key(r) for r in
+                  _assign_zone_by_grid(pts, zones, "latitude", "longitude", "zone", True).collect())
+    assert inline == grid
