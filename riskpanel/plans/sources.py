@@ -61,7 +61,7 @@ def violent_type_crosstab(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- news events
 
 def news_backfill(spark: SparkSession, root: str, start: str = C.PERIOD_START,
-                  end: str = C.PERIOD_END, batch_days: int = 31) -> DataFrame:
+                  end: str = C.PERIOD_END, rows_per_batch: int = 20_000_000) -> DataFrame:
     """Resumable backfill of relevant news events, appended by file day, one row per event id."""
     news = read_table(spark, root, "news_events")
     rows = backfill_rows(news, NEWS_BACKFILL, start, end).withColumnRenamed("__file_day",
@@ -71,7 +71,7 @@ def news_backfill(spark: SparkSession, root: str, start: str = C.PERIOD_START,
     def dedup(df: DataFrame) -> DataFrame:
         return first_added(df.select(*NEWS_COLUMNS, "file_day"))
 
-    stored = append_days(spark, rows, table, "file_day", "GlobalEventID", dedup, batch_days)
+    stored = append_days(spark, rows, table, "file_day", "GlobalEventID", dedup, rows_per_batch)
     return stored.select(*NEWS_COLUMNS)
 
 

@@ -22,10 +22,27 @@ def loaded_days(spark: SparkSession, table: str, day_col: str) -> set:
     return {r[0] for r in spark.read.parquet(table).select(day_col).distinct().collect()}
 
 
+def _batches(day_counts: list[tuple], rows_per_batch: int, max_days: int | None) -> list[list]:
+    """Consecutive days grouped until a batch holds about ``rows_per_batch`` rows."""
+    out, cur, size = [], [], 0
+    for day, n in day_counts:
+        if cur and (size + n > rows_per_batch or (max_days and len(cur) >= max_days)):
+            out.append(cur)
+            cur, size = [], 0
+        cur.append(day)
+        size += n
+    if cur:
+        out.append(cur)
+    return out
+
+
 def append_days(spark: SparkSession, rows: DataFrame, table: str, day_col: str, id_col: str,
-                dedup: Callable[[DataFrame], DataFrame], batch_days: int = 31) -> DataFrame:
-    """Append the days of ``rows`` not yet in ``table``, ``batch_days`` days per write.
+                dedup: Callable[[DataFrame], DataFrame], rows_per_batch: int = 20_000_000,
+                max_days: int | None = None) -> DataFrame:
+    """Append the days of ``rows`` not yet in ``table``, in batches of consecutive days.
 
+    A batch closes when it would exceed ``rows_per_batch`` rows (or ``max_days`` days), so a
+    small backfill commits once and a large one commits in bounded pieces that a restart skips.
     Within a batch ``dedup`` keeps one row per id; ids already stored are left out (anti join on
     the id column only).  The returned table is deduplicated again as a whole, so days loaded out
     of order still give one row per id.
@@ -35,13 +52,11 @@ def append_days(spark: SparkSession, rows: DataFrame, table: str, day_col: str,
     # the rows still to load are read from the source once and kept in the shared folder,
     # so every batch below filters that copy instead of scanning the source again
     todo = materialize(todo)
-    # The pending list is at most one entry per calendar day of the range.
-    pending = sorted(r[0] for r in todo.select(day_col).distinct().collect()
-                     if r[0] is not None)
-    rows = todo
-    for i in range(0, len(pending), batch_days):
-        chunk = pending[i:i + batch_days]
-        batch = dedup(rows.filter(F.col(day_col).isin(chunk)))
+    # rows per pending day: at most one entry per calendar day of the range
+    day_counts = sorted((r[0], r[1]) for r in todo.groupBy(day_col).count().collect()
+                        if r[0] is not None)
+    for chunk in _batches(day_counts, rows_per_batch, max_days):
+        batch = dedup(todo.filter(F.col(day_col).isin(chunk)))
         if path_exists(spark, table):
             stored = spark.read.parquet(table).filter(~F.col(day_col).isin(chunk)).select(id_col)
             batch = batch.join(stored, id_col, "left_anti")

@@ -24,7 +24,9 @@ def test_backfill_resumes_without_repeats(spark, sf001):
     # a first run stops after the first two months
     early = rows.filter(F.col("file_day") < F.lit("2024-03-01").cast("date"))
     append_days(spark, early, table, "file_day", "GlobalEventID", dedup)
-    resumed = append_days(spark, rows, table, "file_day", "GlobalEventID", dedup)
+    # small batches here, so the resumed run commits in several pieces
+    resumed = append_days(spark, rows, table, "file_day", "GlobalEventID", dedup,
+                          rows_per_batch=200)
     again = append_days(spark, rows, table, "file_day", "GlobalEventID", dedup)
     full = dedup(rows)
     assert resumed.count() == full.count() == again.count()
