@@ -55,11 +55,15 @@ def append_days(spark: SparkSession, rows: DataFrame, table: str, day_col: str,
     # rows per pending day: at most one entry per calendar day of the range
     day_counts = sorted((r[0], r[1]) for r in todo.groupBy(day_col).count().collect()
                         if r[0] is not None)
+    # writers per day: enough for the largest day at about 5 million rows each
+    per_day = max(1, -(-max((n for _, n in day_counts), default=0) // 5_000_000))
     for chunk in _batches(day_counts, rows_per_batch, max_days):
         batch = dedup(todo.filter(F.col(day_col).isin(chunk)))
         if path_exists(spark, table):
             stored = spark.read.parquet(table).filter(~F.col(day_col).isin(chunk)).select(id_col)
             batch = batch.join(stored, id_col, "left_anti")
+        # each day folder gets its files from a few writers, not from every task
+        batch = batch.repartition(F.col(day_col), F.pmod(F.xxhash64(id_col), F.lit(per_day)))
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(day_col).parquet(table))
     if not path_exists(spark, table):
