@@ -86,3 +86,24 @@ def test_month_clustering_laws(spark, sf001):
     assert [r.k for r in rows] == [2, 3, 4, 5] and sum(r.best for r in rows) == 1
     for r in rows:
         assert -1 <= r.silhouette <= 1 and r.davies_bouldin >= 0 and r.inertia >= 0
+
+
+def test_approximate_neighbours_agree_with_exact_search(spark, sf001):
+    from riskpanel.models import features as FE
+    from riskpanel.models import neighbors as NB
+    from riskpanel.session import latest_version, table_path
+
+    rows = evaluation.knn_approx_neighbors(spark, sf001).collect()
+    assert rows and all(r.predicted is not None for r in rows)
+    panel = latest_version(spark, table_path(spark, sf001, "approx_knn_rows"))
+    feats = ["n_conflict", "n_violent", "fatalities", "n_news", "n_news_conflict", "n_incidents",
+             "severity_max", "n_hotspots"]
+    train, query = panel.filter("split = 'train'"), panel.filter("split = 'query'")
+    sc = FE.fit_standard(train, feats)
+    exact = NB.vote(NB.nearest(sc.apply(query), sc.apply(train), feats, 7, ["euclidean"],
+                               qid="rid", tid="rid", order="tord"))
+    want = {r.qid: r.pred for r in exact.collect()}
+    ids = {(r.zone, r.fecha): r.rid for r in query.collect()}
+    names = ["BAJO", "MEDIO", "ALTO"]
+    agree = sum(names[want[ids[(r.zone, r.fecha)]]] == r.predicted for r in rows)
+    assert agree >= 0.95 * len(rows)
