@@ -137,3 +137,56 @@ def test_grid_zone_join_matches_inline_placement(spark, sf001):
     grid = sorted(key(r) for r in
                   _assign_zone_by_grid(pts, zones, "latitude", "longitude", "zone", True).collect())
     assert inline == grid
+
+
+def test_blocked_silhouette_matches_brute_force(spark):
+    rng = np.random.default_rng(3)
+    pts = np.vstack([rng.normal(0, 1, (25, 2)), rng.normal(6, 1, (20, 2)), [[20.0, 20.0]]])
+    lab = [0] * 25 + [1] * 20 + [2]
+    df = spark.createDataFrame([(i, lab[i], float(x), float(y)) for i, (x, y) in enumerate(pts)],
+                               "pid long, cluster int, a double, b double")
+    sums = NB.cluster_distance_sums(df, df, ["a", "b"], query_block=7, train_block=11)
+    got = {r.qid: r.silhouette for r in NB.silhouette_values(sums).collect()}
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2))
+    labels = np.array(lab)
+    for i in range(len(pts)):
+        own = labels == labels[i]
+        if own.sum() == 1:
+            want = 0.0
+        else:
+            a = d[i, own].sum() / (own.sum() - 1)
+            b = min(d[i, labels == c].mean() for c in set(lab) if c != labels[i])
+            want = (b - a) / max(a, b)
+        assert got[i] == pytest.approx(want, abs=1e-9)
+
+
+def test_smote_balances_and_interpolates_within_class(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, 0, float(x), float(y)) for i, (x, y) in enumerate(rng.normal(0, 1, (30, 2)))]
+    rows += [(100 + i, 1, float(x), float(y)) for i, (x, y) in enumerate(rng.normal(5, 1, (6, 2)))]
+    rows += [(200, 2, 9.0, 9.0)]  # a class with a single row is copied
+    df = spark.createDataFrame(rows, "rid long, target int, a double, b double")
+    out = NB.smote(df, ["a", "b"], k=2, seed=42).collect()
+    counts = {c: sum(1 for r in out if r.target == c) for c in (0, 1, 2)}
+    assert counts == {0: 30, 1: 30, 2: 30}
+    originals = {r[0]: r for r in rows}
+    assert all(r.rid in originals for r in out if r.rid >= 0)
+    by_class = {c: np.array([[x, y] for _, t, x, y in rows if t == c]) for c in (0, 1, 2)}
+    for r in out:
+        if r.rid >= 0:
+            continue
+        pts = by_class[r.target]
+        p = np.array([r.a, r.b])
+        # p = x + u (y - x) for some pair x, y of the class and u in [0, 1]
+        ok = False
+        for x in pts:
+            for y in pts:
+                seg = y - x
+                denom = float(seg @ seg)
+                u = 0.0 if denom == 0 else float((p - x) @ seg) / denom
+                if -1e-9 <= u <= 1 + 1e-9 and np.allclose(x + u * seg, p, atol=1e-9):
+                    ok = True
+                    break
+            if ok:
+                break
+        assert ok
