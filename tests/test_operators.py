@@ -190,3 +190,17 @@ def test_smote_balances_and_interpolates_within_class(spark):
             if ok:
                 break
         assert ok
+
+
+def test_tomek_removes_exactly_the_mixed_mutual_pairs(spark):
+    rng = np.random.default_rng(9)
+    pts = rng.normal(0, 1, (40, 2))
+    lab = rng.integers(0, 2, 40)
+    df = spark.createDataFrame([(i, int(lab[i]), float(x), float(y)) for i, (x, y) in enumerate(pts)],
+                               "rid long, target int, a double, b double")
+    kept = {r.rid for r in NB.tomek_clean(df, ["a", "b"]).collect()}
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2))
+    np.fill_diagonal(d, np.inf)
+    nn = d.argmin(axis=1)
+    drop = {i for i in range(40) if nn[nn[i]] == i and lab[i] != lab[nn[i]]}
+    assert kept == set(range(40)) - drop and drop
