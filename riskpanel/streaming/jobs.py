@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from riskpanel.operators.geo import assign_zone, filter_bbox
 from riskpanel.operators.vessels import daily_traffic, message_rows
 from riskpanel.presets import HORMUZ_BOX, NEWS_LIVE
-from riskpanel.session import path_exists
+from riskpanel.session import materialize, path_exists
 from riskpanel.sources.news import NEWS_COLUMNS, first_added, relevance
 from riskpanel.sources.ships import FLAT_COLUMNS, flatten_messages, parse_messages
 
@@ -105,8 +105,9 @@ def vessel_traffic_stream(spark: SparkSession, source: str, zones: DataFrame, me
     """Daily traffic per zone kept current from the message stream.
 
     New messages are stored once per msg_id, partitioned by arrival day; then every day touched
-    by the batch is recomputed from the stored messages of that day and replaces its partition
-    of the daily table.  Late messages of any age land in their own day, so none is dropped.
+    by the batch is recomputed from the stored messages of that day, and the touched months of
+    the (small) daily table are rewritten with those days replaced.  Late messages of any age
+    land in their own day, so none is dropped.
     """
     schema = spark.read.parquet(source).select("msg_id", "received_at", "value").schema
     rows = assign_zone(message_rows(file_stream(spark, source, schema)), zones, "lat", "lon")
@@ -120,8 +121,16 @@ def vessel_traffic_stream(spark: SparkSession, source: str, zones: DataFrame, me
             return
         _append_new(spark, fresh, messages, "msg_id", ["fecha"])
         stored = spark.read.parquet(messages).filter(F.col("fecha").isin(days))
-        (daily_traffic(stored).repartition("fecha").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("fecha").parquet(daily))
+        fresh_days = daily_traffic(stored).withColumn("month", F.trunc("fecha", "month"))
+        months = sorted({d.replace(day=1) for d in days})
+        if path_exists(spark, daily):
+            # the daily table is small (zones x days): rewrite each touched month whole,
+            # keeping its other days, from a checkpointed copy of the merged rows
+            kept = spark.read.parquet(daily).filter(
+                F.col("month").isin(months) & ~F.col("fecha").isin(days))
+            fresh_days = materialize(kept.unionByName(fresh_days))
+        (fresh_days.repartition("month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(daily))
         fresh.unpersist()
 
     _run(rows, handle, checkpoint, available_now, timeout)
