@@ -93,3 +93,14 @@ def test_days_do_not_depend_on_the_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert after == before
     assert off_midnight == 0
+
+
+def test_conflict_pages_writes_the_box_subset(spark, sf001):
+    from riskpanel.session import latest_version, table_path
+    events = sources.conflict_pages_ingest(spark, sf001)
+    box = latest_version(spark, table_path(spark, sf001, "conflict_events_hormuz"))
+    inside = events.filter(F.col("latitude").between(25.0, 27.5)
+                           & F.col("longitude").between(55.5, 58.0))
+    assert box.count() == inside.count()
+    assert events.count() == events.select("event_id_cnty").distinct().count()
+    assert events.filter(F.year("event_date") != 2024).count() == 0

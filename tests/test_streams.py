@@ -57,3 +57,30 @@ def test_capture_and_daily_traffic_exactly_once(spark, sf001):
     for key, w in want.items():
         g = got[key]
         assert (g.n_messages, g.n_ships, g.n_anchored) == (w.n_messages, w.n_ships, w.n_anchored)
+
+
+def test_live_news_files_in_order_with_restart(spark, sf001):
+    from riskpanel.presets import NEWS_LIVE
+    from riskpanel.sources.news import NEWS_COLUMNS, first_added, relevance
+
+    news = spark.read.parquet(f"{sf001}/news_events.parquet")
+    names = sorted(r.file_name for r in news.select("file_name").distinct().collect())
+    work = tempfile.mkdtemp(prefix="run-news-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    half = len(names) // 2
+
+    def run():
+        return jobs.ingest_news(spark, landing, f"{work}/t", f"{work}/ck")
+
+    _land(news.filter(F.col("file_name").isin(names[:half])), landing, "a.parquet")
+    run()
+    _land(news.filter(F.col("file_name").isin(names[half:])), landing, "b.parquet")
+    got = run()
+    again = run()
+    want = first_added(news.filter(relevance(NEWS_LIVE, NEWS_COLUMNS)).select(*NEWS_COLUMNS))
+    assert got.count() == again.count() == want.count()
+    stored = spark.read.parquet(f"{work}/t")
+    assert stored.count() == stored.select("GlobalEventID").distinct().count() == want.count()
+    pairs = {(r.GlobalEventID, r.DATEADDED) for r in got.collect()}
+    assert pairs == {(r.GlobalEventID, r.DATEADDED) for r in want.collect()}
