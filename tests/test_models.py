@@ -107,3 +107,16 @@ def test_approximate_neighbours_agree_with_exact_search(spark, sf001):
     names = ["BAJO", "MEDIO", "ALTO"]
     agree = sum(names[want[ids[(r.zone, r.fecha)]]] == r.predicted for r in rows)
     assert agree >= 0.95 * len(rows)
+
+
+def test_leaderboard_matches_the_model_jobs(spark, sf001):
+    board = {r.model: r for r in evaluation.model_leaderboard(spark, sf001).collect()}
+    assert set(board) == {"gaussian_nb", "complement_nb", "knn", "logistic", "knn_shock", "forest"}
+    nb = {r.split: r for r in models.naive_bayes_eval(spark, sf001).collect()}["val"]
+    cnb = {r.split: r for r in models.complement_nb_eval(spark, sf001).collect()}["val"]
+    for name, own in (("gaussian_nb", nb), ("complement_nb", cnb)):
+        for metric in ("macro_f1", "high_f1", "kappa", "accuracy"):
+            assert board[name][metric] == pytest.approx(own[metric], nan_ok=True)
+    ranked = sorted(board.values(), key=lambda r: r.rank)
+    assert [r.rank for r in ranked] == list(range(1, 7))
+    assert all(a.macro_f1 >= b.macro_f1 for a, b in zip(ranked, ranked[1:]))
