@@ -120,3 +120,10 @@ def test_leaderboard_matches_the_model_jobs(spark, sf001):
     ranked = sorted(board.values(), key=lambda r: r.rank)
     assert [r.rank for r in ranked] == list(range(1, 7))
     assert all(a.macro_f1 >= b.macro_f1 for a, b in zip(ranked, ranked[1:]))
+
+
+def test_expanding_fold_bounds_golden():
+    folds = evaluation.fold_bounds(366)
+    assert [f[0] for f in folds] == [66, 126, 186, 246, 306]
+    assert all(end - start == 60 for _, start, end in folds) and folds[-1][2] == 366
+    assert [f[0] for f in evaluation.fold_bounds(358)] == [58, 118, 178, 238, 298]
