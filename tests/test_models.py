@@ -127,3 +127,9 @@ def test_expanding_fold_bounds_golden():
     assert [f[0] for f in folds] == [66, 126, 186, 246, 306]
     assert all(end - start == 60 for _, start, end in folds) and folds[-1][2] == 366
     assert [f[0] for f in evaluation.fold_bounds(358)] == [58, 118, 178, 238, 298]
+
+
+def test_shock_rows_split_golden(spark, sf001):
+    rows = models.shock_rows(spark, sf001)
+    counts = {r.split: r["count"] for r in rows.groupBy("split").count().collect()}
+    assert counts == {"train": 214, "val": 71, "test": 73}
