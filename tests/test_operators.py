@@ -204,3 +204,13 @@ def test_tomek_removes_exactly_the_mixed_mutual_pairs(spark):
     nn = d.argmin(axis=1)
     drop = {i for i in range(40) if nn[nn[i]] == i and lab[i] != lab[nn[i]]}
     assert kept == set(range(40)) - drop and drop
+
+
+def test_active_days_keep_any_source_count(spark):
+    from riskpanel.operators.panel import filter_active_days
+    # made-up panel rows for the test
+    df = spark.createDataFrame(
+        [(1, 0, 0, 0, 0), (2, 1, 0, 0, 0), (3, 0, 0, 0, 2), (4, 0, 5, 0, 0)],
+        "d int, acled_region_n_eventos long, gdelt_n_eventos long, maritime_n_incidentes long, "
+        "ukmto_n_incidentes long")
+    assert sorted(r.d for r in filter_active_days(df).collect()) == [2, 3, 4]
