@@ -72,3 +72,17 @@ def test_scaler_save_and_reload(spark):
     back = Scaler.from_df(latest_version(spark, path))
     assert back.features == ["a", "b"] and back.shift == pytest.approx([2.0, 5.0])
     assert back.scale == pytest.approx([1.0, 1.0])
+
+
+def test_crosstab_pivot_and_domain(spark):
+    from riskpanel.operators.frames import complete_domain, crosstab_counts, pivot_mean
+    df = spark.createDataFrame([(1, "a", 2.0), (1, "a", 4.0), (1, "b", 1.0), (2, "b", 3.0)],
+                               "m int, t string, v double")
+    ct = {r.m: (r.a, r.b, r.c) for r in crosstab_counts(df, "m", "t", ["a", "b", "c"]).collect()}
+    assert ct == {1: (2, 1, 0), 2: (0, 1, 0)}
+    pm = {r.m: (r.a, r.b) for r in pivot_mean(df, "m", "t", "v", ["a", "b"]).collect()}
+    assert pm == {1: (3.0, 1.0), 2: (None, 3.0)}
+    months = spark.range(1, 4).selectExpr("CAST(id AS INT) AS m")
+    full = {r.m: r.n for r in complete_domain(
+        months, df.groupBy("m").count().withColumnRenamed("count", "n"), ["m"], {"n": 0}).collect()}
+    assert full == {1: 3, 2: 1, 3: 0}
