@@ -75,7 +75,7 @@ def read_hotspots(spark: SparkSession, paths: dict[str, str], schema: T.StructTy
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """One saved page per row: (path, text)."""
-    return spark.read.option("wholetext", True).text(path).select(
+    return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
 
 

@@ -86,3 +86,26 @@ def test_crosstab_pivot_and_domain(spark):
     full = {r.m: r.n for r in complete_domain(
         months, df.groupBy("m").count().withColumnRenamed("count", "n"), ["m"], {"n": 0}).collect()}
     assert full == {1: 3, 2: 1, 3: 0}
+
+
+def test_pages_records_and_sensor_stacking(spark):
+    from riskpanel.sources.files import load_curated_incidents, read_hotspots, read_pages
+    folder = tempfile.mkdtemp(prefix="run-files-", dir="/tmp")
+    with open(os.path.join(folder, "p1.txt"), "w") as fh:
+        fh.write("line one\nline two\n")  # a made-up saved page for the test
+    pages = read_pages(spark, folder).collect()
+    assert len(pages) == 1 and pages[0].text == "line one\nline two\n"
+    inc = load_curated_incidents(spark, [("2024-01-05", "V", "seizure", None, 26.0, 56.0,
+                                          "hormuz", 4, "made-up record")]).first()
+    assert inc.fecha == dt.date(2024, 1, 5) and inc.source == "curated"
+    for sensor, rows in (("A", "26.0,56.0,2024-12-30\n40.0,10.0,2024-12-30\n"),
+                         ("B", "26.5,57.0,2024-11-01\n26.5,57.0,2024-12-31\n")):
+        os.makedirs(os.path.join(folder, sensor))
+        with open(os.path.join(folder, sensor, "h.csv"), "w") as fh:
+            fh.write("latitude,longitude,acq_date\n" + rows)
+    got = read_hotspots(spark, {s: os.path.join(folder, s) for s in ("A", "B")},
+                        "latitude double, longitude double, acq_date date",
+                        box=("hormuz", 25.0, 27.5, 55.5, 58.0), first_day="2024-12-27",
+                        last_day="2024-12-31").collect()
+    assert sorted((r.source, str(r.acq_date)) for r in got) == [("A", "2024-12-30"),
+                                                                 ("B", "2024-12-31")]
