@@ -17,7 +17,7 @@ from riskpanel.models import neighbors as NB
 from riskpanel.models import recipes as RC
 from riskpanel.operators.ordering import gaussian
 from riskpanel.operators.panel import risk_name
-from riskpanel.plans.panel import labelled_panel
+from riskpanel.plans.panel import PANEL_TABLES, labelled_panel
 from riskpanel.presets import PROFILE_COLUMNS, RISK_LEVELS
 from riskpanel.session import cached_stage, table_path, write_table
 
@@ -42,7 +42,7 @@ def prepared(spark: SparkSession, root: str) -> DataFrame:
     def build():
         return FE.prepare(labelled_panel(spark, root)).withColumn(
             "rid", F.unix_date("fecha").cast("long"))
-    return cached_stage(spark, root, "prepared_panel", build)
+    return cached_stage(spark, root, "prepared_panel", PANEL_TABLES, build)
 
 
 def _scaled(spark: SparkSession, root: str) -> tuple[DataFrame, FE.Scaler]:

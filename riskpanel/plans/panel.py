@@ -50,6 +50,11 @@ def source_rollups(spark: SparkSession, root: str) -> list[DataFrame]:
     ]
 
 
+#: Landed tables that the daily panel is built from.
+PANEL_TABLES = ["conflict_events", "news_events", "flight_snapshots", "incidents",
+                "bulletin_pages"]
+
+
 def source_daily_panel(spark: SparkSession, root: str, start: str = C.PERIOD_START,
                        end: str = C.PERIOD_END) -> DataFrame:
     """Gap-free daily calendar with every source's rollup; every null, means included, is 0."""
@@ -78,7 +83,8 @@ def labelled_panel(spark: SparkSession, root: str) -> DataFrame:
     Built once per state of the input folder (see ``cached_stage``) and read back afterwards,
     so profile and model jobs never rerun the raw-feed pipeline.
     """
-    return cached_stage(spark, root, "risk_panel", lambda: risk_panel_build(spark, root))
+    return cached_stage(spark, root, "risk_panel", PANEL_TABLES,
+                        lambda: risk_panel_build(spark, root))
 
 
 def zone_daily_activity(spark: SparkSession, root: str, start: str = C.PERIOD_START,

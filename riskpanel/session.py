@@ -10,40 +10,52 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
+    """The shared folder named in ``spark.checkpoint.dir``: the same one in every application.
 
-    Reads the session's checkpoint folder; sets one only for a local-mode session that has none.
+    Spark puts each application's own checkpoints into a new folder below it; tables, models and
+    stream progress that a later run resumes from must not go there.  Only a local-mode session
+    without that setting gets a temporary folder of its own.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
+        "spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if configured is None and current:
+        configured = current.rstrip("/").rsplit("/", 1)[0]
+    if configured is None:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a shared folder of the cluster"
             )
         configured = tempfile.mkdtemp(prefix="riskpanel-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not current:
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def workspace(spark: SparkSession, source_root: str) -> str:
     """Folder for tables derived from one input folder; stable across runs so jobs resume."""
     from riskpanel import __version__
-    key = f"{os.path.abspath(source_root)}|{__version__}"
+    root = source_root if "://" in source_root else os.path.abspath(source_root)
+    key = f"{root.rstrip('/')}|{__version__}"
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/riskpanel/{tag}"
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path in the shared folder for one run's intermediate table."""
+    return f"{shared_dir(spark)}/riskpanel/scratch/{name}-{uuid.uuid4().hex}"
+
+
 def table_path(spark: SparkSession, source_root: str, name: str) -> str:
     return f"{workspace(spark, source_root)}/{name}"
 
@@ -59,9 +71,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Each call writes a new version folder under ``path`` (time-ordered names), so a DataFrame
     read from an earlier version stays valid while later runs write theirs.
     """
-    import time
-    import uuid
-
     version = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -84,27 +93,22 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors (once per application).
 
-    The package is zipped into the shared folder and added with ``addPyFile``, so Python code
-    that runs inside tasks (``mapInPandas``, ``applyInPandas``) can import it on any executor.
+    The driver zips the package into its own temporary folder and Spark's file server hands the
+    zip to every executor, whatever file system the shared folder is on.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    import zipfile
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/riskpanel-package-{app}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" not in local:
-        os.makedirs(os.path.dirname(local), exist_ok=True)
-        with zipfile.ZipFile(local, "w") as zf:
-            for folder, _, files in os.walk(pkg_dir):
-                for f in files:
-                    if f.endswith(".py") or f.endswith(".sql"):
-                        full = os.path.join(folder, f)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-        sc.addPyFile(local)
+    target = os.path.join(tempfile.mkdtemp(prefix="riskpanel-package-"), "riskpanel.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
     _SHIPPED.add(app)
 
 
@@ -133,26 +137,25 @@ def latest_version(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{names[-1]}")
 
 
-def input_fingerprint(spark: SparkSession, root: str) -> str:
-    """Hash of the input folder's file listing (path, size, modification time), from metadata."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(p, True)
-    entries = []
-    while it.hasNext():
-        st = it.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+def input_fingerprint(spark: SparkSession, root: str, tables: list[str]) -> str:
+    """Hash of the file listing (path, size, modification time) of the named tables.
+
+    One Spark job over file metadata; no file content is read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{root.rstrip('/')}/{t}.parquet" for t in tables])
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    row = files.agg(F.bit_xor("h").alias("x"), F.count("h").alias("n")).first()
+    return f"{(row.x or 0) & (2**64 - 1):016x}-{row.n}"
 
 
-def cached_stage(spark: SparkSession, root: str, name: str, build) -> DataFrame:
-    """A derived table built once per state of the input folder and reused afterwards.
+def cached_stage(spark: SparkSession, root: str, name: str, tables: list[str], build) -> DataFrame:
+    """A derived table built once per state of the tables it reads and reused afterwards.
 
     The stage lives under the workspace, keyed by the input fingerprint, so newly landed data
     gives a new key and a fresh build; ``build()`` returns the DataFrame to write.
     """
-    path = f"{workspace(spark, root)}/stages/{name}-{input_fingerprint(spark, root)}"
+    path = f"{workspace(spark, root)}/stages/{name}-{input_fingerprint(spark, root, tables)}"
     try:
         return latest_version(spark, path)
     except FileNotFoundError:
