@@ -47,3 +47,16 @@ def _ordered(links: DataFrame) -> DataFrame:
 
 def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def in_blocks(rows: DataFrame, blocks: str, node: str) -> DataFrame:
+    """Copy the members of a group so that each pair of its blocks meets in one cell.
+
+    The column ``blocks`` holds the number of blocks of the row's group.  Adds ``own``, the row's
+    block, and ``low`` and ``high``, the cell.
+    """
+    own = F.pmod(F.xxhash64(node), F.col(blocks))
+    return (rows.withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)))
+            .withColumn("low", F.least("own", "other"))
+            .withColumn("high", F.greatest("own", "other")).drop("other", blocks))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.llm.arrow import forest, whole_groups
-from riskpanel.llm.graph import components
+from riskpanel.llm.graph import components, in_blocks
 from riskpanel.llm.shingles import mix, shingle_sets
 from riskpanel.session import scratch_path, ship_package
 
@@ -158,15 +158,6 @@ def _confirmed(percent: int):
     return run
 
 
-def _in_blocks(rows: DataFrame, blocks: str, node: str) -> DataFrame:
-    """Copy each member so that all ``blocks`` blocks of its group meet pairwise."""
-    own = F.pmod(F.xxhash64(node), F.col(blocks))
-    return (rows.withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)))
-            .withColumn("low", F.least("own", "other"))
-            .withColumn("high", F.greatest("own", "other")).drop("own", "other", blocks))
-
-
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Groups of documents whose five-word shingle sets have ``percent`` % or more in common.
 
@@ -192,7 +183,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     keyed = filed.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("node").alias("members")).filter("members > 1") \
         .select("key", F.ceil(F.col("members") / KEY_BLOCK).alias("blocks"))
-    members = _in_blocks(keyed.join(shared, "key"), "blocks", "node")
+    members = in_blocks(keyed.join(shared, "key"), "blocks", "node")
     members = members.join(filed.select(F.col("doc_id").alias("node"), "signature"), "node")
     close = members.repartition("key", "low", "high") \
         .sortWithinPartitions("key", "low", "high") \
@@ -202,7 +193,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sized = groups.join(able.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     blocks = sized.groupBy("component").agg(
         F.ceil(F.sum("n_shingles") / GROUP_BLOCK).alias("blocks"))
-    candidates = _in_blocks(groups.join(blocks, "component"), "blocks", "node")
+    candidates = in_blocks(groups.join(blocks, "component"), "blocks", "node")
     confirmed = docs.join(candidates.withColumnRenamed("node", "doc_id"), "doc_id") \
         .select("component", "low", "high", "doc_id", "text") \
         .repartition("component", "low", "high") \

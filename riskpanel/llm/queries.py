@@ -15,6 +15,9 @@ from riskpanel.llm.quality import fit_quality, score_quality
 from riskpanel.llm.sampling import fold
 from riskpanel.llm.sharding import shuffle_into_shards
 from riskpanel.llm.token_files import read_token_files, write_token_files
+from riskpanel.llm.topk import top_k
+from riskpanel.llm.vector_duplicates import near_duplicate_vectors
+from riskpanel.llm.vectors import usable
 from riskpanel.session import read_table, scratch_path
 
 #: Texts that score lower count as bad.
@@ -86,3 +89,16 @@ def text_languages(spark: SparkSession, root: str) -> DataFrame:
     model = fit_languages(docs.filter(~held_out))
     return identify_languages(docs.drop("lang"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five rows with the highest integer inner product for every fiftieth vector."""
+    table = read_table(spark, root, "embeddings").filter(usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = table.select("vec_id", whole.alias("vector"))
+    return top_k(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def vector_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate class and number of links of every embedding."""
+    return near_duplicate_vectors(read_table(spark, root, "embeddings"))
