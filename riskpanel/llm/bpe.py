@@ -11,6 +11,7 @@ import heapq
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from riskpanel.llm.arrow import row_slices, utf8_buffer
 from riskpanel.session import ship_package
 
-#: Distinct words whose ids are remembered in each Python worker.
-CACHED_WORDS = 400_000
+#: Distinct words whose ids each Python worker remembers in each of two generations.
+CACHED_WORDS = 600_000
 
 
 def byte_symbols() -> list[str]:
@@ -33,15 +34,36 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in own else next(others)) for b in range(256)]
 
 
-class Tokenizer(dict):
-    """Maps a word (text without white space) to its ids, as little-endian 32-bit integers.
+class Recent(dict):
+    """A bounded cache: calls ``make`` for missing keys and forgets those not used lately.
+
+    When it is full it becomes the older generation, from which keys in use come back.
+    """
+
+    def __init__(self, make):
+        super().__init__()
+        self._make, self._older = make, {}
+
+    def __missing__(self, key):
+        value = self._older.get(key)
+        if value is None:
+            value = self._make(key)
+        if len(key) <= 64:
+            if len(self) >= CACHED_WORDS:
+                self._older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
+class Tokenizer:
+    """Encodes texts to ids, as little-endian unsigned 32-bit integers, and decodes them.
 
     ``spec`` is the text of a ``tokenizer.json`` file whose model is byte-level BPE over the
     matches of a split pattern, with optional lower-casing and an end-of-word suffix.
     """
 
     def __init__(self, spec: str):
-        super().__init__()
         spec_dict = json.loads(spec)
         model = spec_dict["model"]
         vocab = model["vocab"]
@@ -49,15 +71,19 @@ class Tokenizer(dict):
         self._library = None
         self._suffix = model.get("end_of_word_suffix") or ""
         steps = spec_dict["pre_tokenizer"]["pretokenizers"]
-        self._words = regex.compile(next(s["pattern"]["Regex"] for s in steps
-                                         if s["type"] == "Split"))
+        self._pattern = regex.compile(next(s["pattern"]["Regex"] for s in steps
+                                           if s["type"] == "Split"))
+        self._common = _COMMON.get(self._pattern.pattern, self._pattern)
         self._lower = any(s["type"] == "Lowercase"
                           for s in spec_dict["normalizer"]["normalizers"])
         symbols = byte_symbols()
         self._first = [vocab[s] for s in symbols]
         self._last = [vocab[s + self._suffix] for s in symbols]
-        self._merges = {(vocab[a], vocab[b]): (rank, vocab[a + b])
-                        for rank, (a, b) in enumerate(model["merges"])}
+        self._ranks = [{} for _ in range(max(vocab.values()) + 1)]  # by left and right symbol
+        for rank, (a, b) in enumerate(model["merges"]):
+            self._ranks[vocab[a]][vocab[b]] = rank
+        self._merged = [vocab[a + b] for a, b in model["merges"]]
+        self._words = Recent(lambda word: array("I", self.merged(word.encode())).tobytes())
         special = {t["content"]: t["id"] for t in spec_dict["added_tokens"]}
         self._special = {s: np.uint32(i).tobytes() for s, i in special.items()}
         self._split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") \
@@ -68,59 +94,37 @@ class Tokenizer(dict):
 
     def merged(self, data: bytes) -> list[int]:
         """Ids of one word's bytes after all merges."""
-        ids = [self._first[b] for b in data[:-1]] + [self._last[data[-1]]]
+        ids = [self._first[b] for b in data]
+        ids[-1] = self._last[data[-1]]
         size = len(ids)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        queue = []
-
-        def offer(i: int) -> None:
-            if i >= 0 and after[i] < size:
-                pair = ids[i], ids[after[i]]
-                if pair in self._merges:
-                    rank, new = self._merges[pair]
-                    heapq.heappush(queue, (rank, i, pair, new))
-
+        after, before = [*range(1, size + 1)], [*range(-1, size - 1)]
+        ranks, new, push = self._ranks, self._merged, heapq.heappush
+        queue = []  # rank and place of each possible merge, in one integer
         for i in range(size - 1):
-            offer(i)
+            rank = ranks[ids[i]].get(ids[i + 1])
+            if rank is not None:
+                queue.append(rank * size + i)
+        heapq.heapify(queue)
         while queue:
-            _, i, pair, new = heapq.heappop(queue)
+            rank, i = divmod(heapq.heappop(queue), size)
             j = after[i]
-            if ids[i] != pair[0] or j >= size or ids[j] != pair[1]:
+            if j == size or ids[i] < 0 or ranks[ids[i]].get(ids[j]) != rank:
                 continue  # one of its symbols has been merged meanwhile
-            ids[i], ids[j] = new, -1
-            after[i] = after[j]
-            if after[j] < size:
-                before[after[j]] = i
-            offer(before[i])
-            offer(i)
+            ids[i] = symbol = new[rank]
+            ids[j] = -1
+            after[i] = right = after[j]
+            if right < size:
+                before[right] = i
+                rank = ranks[symbol].get(ids[right])
+                if rank is not None:
+                    push(queue, rank * size + i)
+            left = before[i]
+            if left >= 0:
+                rank = ranks[ids[left]].get(symbol)
+                if rank is not None:
+                    push(queue, rank * size + left)
         return [i for i in ids if i >= 0]
 
-    def _pieces(self, word: str) -> list[bytes]:
-        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in set(word)):
-            return self._library_pieces(word)  # newer than this Python's character tables
-        word = unicodedata.normalize("NFC", word)
-        if self._lower:
-            word = word.replace("Σ", "σ").lower()  # a final sigma is no special case
-        return [piece.encode() for piece in self._words.findall(word)]
-
-    def _library_pieces(self, word: str) -> list[bytes]:
-        if self._library is None:
-            import tokenizers
-            self._library = tokenizers.Tokenizer.from_str(self._spec)
-        normal = self._library.normalizer.normalize_str(word)
-        data = {s: i for i, s in enumerate(byte_symbols())}
-        return [bytes(data[c] for c in piece)
-                for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(normal)]
-
-    def __missing__(self, word: str) -> bytes:
-        ids = [i for piece in self._pieces(word) for i in self.merged(piece)]
-        out = np.array(ids, np.uint32).tobytes()
-        if len(word) <= 64:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = out
-        return out
-
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; special tokens written out in it count as such."""
         if self._split_special and "<|" in text:
@@ -129,16 +133,40 @@ class Tokenizer(dict):
         return self._plain(text)
 
     def _plain(self, text: str) -> bytes:
-        # str.split also cuts at these four separators, which the vocabulary's pattern keeps
-        words = regex.split(r"\s+", text) if _SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.__getitem__, words))
+        if not text.isascii():
+            if _RARE.search(text) and any(unicodedata.category(c) == "Cn" for c in set(text)):
+                return self._library_plain(text)  # newer than this Python's character tables
+            text = unicodedata.normalize("NFC", text)
+            if self._lower:
+                text = text.replace("Σ", "σ")  # a final sigma is no special case here
+        if self._lower:
+            text = text.lower()
+        pattern = self._pattern if _UNCOMMON.search(text) else self._common
+        return b"".join(map(self._words.__getitem__, pattern.findall(text)))
+
+    def _library_plain(self, text: str) -> bytes:
+        if self._library is None:
+            import tokenizers
+            self._library = tokenizers.Tokenizer.from_str(self._spec)
+        normal = self._library.normalizer.normalize_str(text)
+        data = {s: i for i, s in enumerate(byte_symbols())}
+        return b"".join(array("I", self.merged(bytes(data[c] for c in word))).tobytes()
+                        for word, _ in self._library.pre_tokenizer.pre_tokenize_str(normal))
 
     def decode(self, ids: bytes) -> bytes:
         """The vocabulary's strings joined by spaces, in UTF-8, as for files without a decoder."""
         return b" ".join(map(self.strings.__getitem__, np.frombuffer(ids, np.uint32).tolist()))
 
 
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Lower-case western texts hold no other characters than these, apart from rare ones.
+_UNCOMMON = re.compile("[^\x00-@\\[-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xdf-\xff\u2010-\u2027]")
+#: A faster pattern with the same matches on such texts, by the vocabulary's pattern.
+_COMMON = {
+    r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+": re.compile(
+        r"[a-zß-öø-ÿ]+|'(?:[stmd]|re|ve|ll)|[0-9]|(?:[^\sa-zß-öø-ÿ0-9]|[\x1c-\x1f])+"),
+}
+#: Characters beyond the Latin, Greek, Cyrillic and Armenian blocks and common punctuation.
+_RARE = re.compile("[^\u0000-\u0557\u2010-\u2027]")
 _LOADED: dict[int, Tokenizer] = {}
 
 

@@ -22,7 +22,7 @@ from riskpanel.llm.arrow import extended
 from riskpanel.session import ship_package
 
 #: Rows of a shard that are permuted in one group.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 4_000
 #: Above this, numpy has no exact hypergeometric draw.
 EXACT_ROWS = 10**9 - 1
 
