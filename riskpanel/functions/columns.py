@@ -7,12 +7,23 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def only_json(text: str | Column, schema) -> Column:
+    """The one JSON value that a text consists of; anything before or after it gives null.
+
+    ``from_json`` stops after the first value.  Inside brackets, a second value or other text
+    makes the array longer or invalid.
+    """
+    values = F.from_json(F.concat(F.lit("["), col(text), F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
 def strip(c: str | Column) -> Column:
     """Remove surrounding white space of any kind (Spark's trim only removes spaces)."""
     return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")

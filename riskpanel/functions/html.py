@@ -45,7 +45,9 @@ class _TableReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tables: list[list[list[tuple[str, int, int]]]] = []
-        self.depth = 0          # nesting inside the current wikitable (inner tables ignored)
+        self.depth = 0          # nesting inside the current wikitable (other tables ignored)
+        self.outer = []         # wikitables that the current one lies in
+        self.rows = []
         self.row = None
         self.cell = None
         self.raw = 0
@@ -59,9 +61,11 @@ class _TableReader(HTMLParser):
                 # a table tag outside any cell closes the open table (it cannot nest there)
                 self._close_row()
                 self.depth = 0
-            if self.depth == 0 and "wikitable" in _classes(attrs):
-                self.tables.append([])
-                self.depth = 1
+            if "wikitable" in _classes(attrs):
+                if self.depth > 0:
+                    self.outer.append((self.rows, self.row, self.cell, self.depth))
+                self.rows, self.row, self.cell, self.depth = [], None, None, 1
+                self.tables.append(self.rows)
             elif self.depth > 0:
                 self.depth += 1
             return
@@ -84,6 +88,8 @@ class _TableReader(HTMLParser):
             if self.depth == 1:
                 self._close_row()
             self.depth -= 1
+            if self.depth == 0 and self.outer:
+                self.rows, self.row, self.cell, self.depth = self.outer.pop()
             return
         if self.depth != 1:
             return
@@ -98,6 +104,9 @@ class _TableReader(HTMLParser):
     def handle_data(self, data):
         if self.raw == 0 and self.depth >= 1 and self.cell is not None:
             self.cell[0].append(data)
+        if self.raw == 0:
+            for _, _, cell, _ in self.outer:
+                cell[0].append(data)
 
     def _close_cell(self):
         if self.cell is not None and self.row is not None:
@@ -107,15 +116,17 @@ class _TableReader(HTMLParser):
 
     def _close_row(self):
         self._close_cell()
-        if self.row is not None and self.tables:
-            self.tables[-1].append(self.row)
+        if self.row is not None:
+            self.rows.append(self.row)
         self.row = None
 
     def close(self):
         super().close()
-        if self.depth:
+        while self.depth:
             self._close_row()
             self.depth = 0
+            if self.outer:
+                self.rows, self.row, self.cell, self.depth = self.outer.pop()
 
 
 def _grid(rows: list[list[tuple[str, int, int]]]) -> list[list[str | None]]:
@@ -292,6 +303,15 @@ def table_row_links(html: str | None) -> list[str]:
     return reader.links
 
 
+#: Elements that end where one of these begins.
+ENDED_BY = {
+    "p": {"p", "div", "ul", "ol", "dl", "table", "section", "article", "header", "footer", "form",
+          "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "hr"},
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
+    "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
+}
+
+
 class _BodyReader(HTMLParser):
     """Text content of <body>, without script, style and elements carrying ``hidden``."""
 
@@ -309,6 +329,8 @@ class _BodyReader(HTMLParser):
             self.in_body = True
             self.seen_body = True
             return
+        while self.stack and tag in ENDED_BY.get(self.stack[-1][0], ()):
+            self.hidden -= self.stack.pop()[1]
         if tag in VOID:
             return
         hidden = _attr(attrs, "hidden") is not None

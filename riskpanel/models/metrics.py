@@ -85,13 +85,15 @@ def classification_report(pred: DataFrame, by: list[str] | None = None,
         rows.append(F.struct(F.lit(str(c)).alias("label"), m["precision"].alias("precision"),
                              m["recall"].alias("recall"), m["f1"].alias("f1"),
                              F.col(f"sup{c}").cast("long").alias("support")))
-    k = float(len(classes))
+    # as for macro F1, the plain mean is over classes seen in truth or prediction
+    seen = {c: ((F.col(f"sup{c}") > 0) | (F.col(f"pc{c}") > 0)).cast("double") for c in classes}
+    k = reduce(lambda x, y: x + y, seen.values())
     tot = F.col("total").cast("double")
     for name in ("macro", "weighted"):
         def avg(metric: str, name=name):
-            parts = [per_class(c)[metric] * (F.col(f"sup{c}") if name == "weighted" else F.lit(1))
+            parts = [per_class(c)[metric] * (F.col(f"sup{c}") if name == "weighted" else seen[c])
                      for c in classes]
-            return reduce(lambda x, y: x + y, parts) / (tot if name == "weighted" else F.lit(k))
+            return reduce(lambda x, y: x + y, parts) / (tot if name == "weighted" else k)
         rows.append(F.struct(F.lit(f"{name} avg").alias("label"), avg("precision").alias("precision"),
                              avg("recall").alias("recall"), avg("f1").alias("f1"),
                              F.col("total").cast("long").alias("support")))
@@ -101,6 +103,7 @@ def classification_report(pred: DataFrame, by: list[str] | None = None,
 def argmax_lowest(scores: list[Column]) -> Column:
     """Index of the largest score; ties go to the lowest index; null scores never win."""
     best = F.lit(0)
+    scores = [F.coalesce(s.cast("double"), F.lit(float("-inf"))) for s in scores]
     best_v = scores[0]
     for i, s in enumerate(scores[1:], start=1):
         better = s > best_v

@@ -1,10 +1,8 @@
 """Box filters and placing rows into named boxes (regions or zones).
 
-A zone table is a short configuration list.  Up to ``MAX_INLINE_ZONES`` boxes are compiled into
-one ``CASE WHEN`` chain, which stays inside whole-stage code generation and needs no join at all.
-A longer list is matched with an equi-join on one-degree grid cells (each box is expanded into the
-cells it touches, so the join key is exact and the big side is never replicated), then the lowest
-priority among the candidate boxes wins per row.
+Rows meet zones through one-degree grid cells: each cell lists the boxes that touch it by priority,
+and a row takes the first one that holds it.  The join is on the cell, so rows are never copied, and
+it works for any number of zones, in batches and in streams.
 """
 
 from __future__ import annotations
@@ -15,8 +13,6 @@ from pyspark.sql import functions as F
 from riskpanel.functions.columns import col, in_box
 from riskpanel.presets import DEFAULT_BOXES, UNKNOWN_REGION, WIDE_REGION
 
-MAX_INLINE_ZONES = 256
-
 
 def filter_bbox(df: DataFrame, box, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """Rows inside an inclusive box; null coordinates are dropped (pushed to the Parquet scan)."""
@@ -42,15 +38,10 @@ def assign_region(df: DataFrame, lat: str, lon: str, boxes=DEFAULT_BOXES,
     return df.withColumn(out, box_label(lat, lon, boxes))
 
 
-def zone_boxes(zones: DataFrame, limit: int | None = None) -> list[tuple]:
-    """The zone list ordered by priority (lowest first), with its size checked before collecting."""
-    ordered = zones.select("name", "lat_min", "lat_max", "lon_min", "lon_max", "priority") \
-        .orderBy("priority", "name")
-    if limit is not None:
-        ordered = ordered.limit(limit)
-    rows = ordered.limit(MAX_INLINE_ZONES + 1).collect()
-    if len(rows) > MAX_INLINE_ZONES:
-        raise ValueError("zone list too long to inline")
+def zone_boxes(zones: DataFrame, limit: int) -> list[tuple]:
+    """The first ``limit`` zones by priority (lowest first)."""
+    rows = zones.select("name", "lat_min", "lat_max", "lon_min", "lon_max", "priority") \
+        .orderBy("priority", "name").limit(limit).collect()
     return [(r["name"], r["lat_min"], r["lat_max"], r["lon_min"], r["lon_max"]) for r in rows]
 
 
@@ -60,34 +51,18 @@ def assign_zone(df: DataFrame, zones: DataFrame, lat: str, lon: str, out: str =
 
     Rows with a null coordinate or in no box are dropped unless ``keep_unplaced``.
     """
-    try:
-        boxes = zone_boxes(zones)
-    except ValueError:
-        return _assign_zone_by_grid(df, zones, lat, lon, out, keep_unplaced)
-    label = box_label(lat, lon, boxes, unknown=None, outside=None)
-    placed = df.withColumn(out, label)
+    box = F.struct("priority", "name", "lat_min", "lat_max", "lon_min", "lon_max")
+    cells = zones.select(box.alias("box"), F.explode(F.sequence(
+        F.floor("lat_min"), F.floor("lat_max"))).alias("__cell_lat")).select(
+            "box", "__cell_lat", F.explode(F.sequence(
+                F.floor("box.lon_min"), F.floor("box.lon_max"))).alias("__cell_lon")) \
+        .groupBy("__cell_lat", "__cell_lon").agg(F.sort_array(F.collect_list("box"))
+                                                 .alias("__boxes"))
+    holding = F.filter("__boxes", lambda z: F.col(lat).between(z["lat_min"], z["lat_max"])
+                       & F.col(lon).between(z["lon_min"], z["lon_max"]))
+    placed = df.withColumn("__cell_lat", F.floor(F.col(lat))) \
+        .withColumn("__cell_lon", F.floor(F.col(lon))) \
+        .join(cells, ["__cell_lat", "__cell_lon"], "left" if keep_unplaced else "inner") \
+        .withColumn(out, F.get(holding, 0)["name"]) \
+        .drop("__cell_lat", "__cell_lon", "__boxes")
     return placed if keep_unplaced else placed.filter(F.col(out).isNotNull())
-
-
-def _assign_zone_by_grid(df: DataFrame, zones: DataFrame, lat: str, lon: str, out: str,
-                         keep_unplaced: bool) -> DataFrame:
-    """Zone placement for long zone lists: exact equi-join on grid cells, lowest priority wins."""
-    cells = zones.select(
-        "name", "priority", "lat_min", "lat_max", "lon_min", "lon_max",
-        F.explode(F.sequence(F.floor("lat_min"), F.floor("lat_max"))).alias("cell_lat"),
-    ).select(
-        "*", F.explode(F.sequence(F.floor("lon_min"), F.floor("lon_max"))).alias("cell_lon"),
-    )
-    rid = "__row_id"
-    rows = df.withColumn(rid, F.monotonically_increasing_id()) \
-        .withColumn("cell_lat", F.floor(F.col(lat))).withColumn("cell_lon", F.floor(F.col(lon)))
-    matched = rows.select(rid, lat, lon, "cell_lat", "cell_lon").join(
-        cells, ["cell_lat", "cell_lon"]
-    ).filter(in_box(F.col(lat), F.col(lon), ("", F.col("lat_min"), F.col("lat_max"),
-                                              F.col("lon_min"), F.col("lon_max"))))
-    best = matched.groupBy(rid).agg(
-        F.min_by("name", F.struct("priority", "name")).alias(out)
-    )
-    how = "left" if keep_unplaced else "inner"
-    return rows.drop("cell_lat", "cell_lon").join(best, rid, how).drop(rid)
-

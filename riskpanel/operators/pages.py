@@ -8,6 +8,7 @@ page id and HTML columns enter Python; filters, dedup and typing run in Spark af
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -53,8 +54,8 @@ def extract_articles(pages: DataFrame, keywords=ARTICLE_KEYWORDS,
 
     raw = pages.select("page_id", "html").mapInPandas(
         run, "page_id long, pos int, dt string, titulo string, url string")
-    pattern = "(" + "|".join(k.replace(" ", r"\s") for k in keywords) + ")"
-    return raw.filter(F.lower("titulo").rlike(pattern)).select(
+    named = reduce(lambda x, y: x | y, [F.lower("titulo").contains(k) for k in keywords])
+    return raw.filter(named).select(
         "page_id", "pos",
         F.try_to_date(F.substring("dt", 1, 10), "yyyy-MM-dd").alias("fecha"),
         "titulo", "url", F.lit(source).alias("source"))

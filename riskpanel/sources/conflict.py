@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskpanel.functions.columns import text_to_double, text_to_int
+from riskpanel.functions.columns import only_json, text_to_double, text_to_int
 
 CONFLICT_COLUMNS = [
     "event_id_cnty", "event_date", "event_type", "sub_event_type", "actor1", "actor2",
@@ -39,7 +39,7 @@ def decode_event_pages(pages: DataFrame, countries: list[str] | None = None,
     Invalid bodies, error pages and empty pages contribute nothing.  ``countries=None`` keeps
     every country that occurs.
     """
-    recs = pages.select(F.from_json("body", _PAGE).alias("p")) \
+    recs = pages.select(only_json("body", _PAGE).alias("p")) \
         .select(F.explode("p.data").alias("r")).select("r.*")
     typed = recs.select(
         "event_id_cnty",

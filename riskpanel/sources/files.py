@@ -43,7 +43,7 @@ def read_zipped_tsv(spark: SparkSession, path: str, columns: list[str],
                         text = zf.read(members[0]).decode("utf-8", errors="replace")
                 except (zipfile.BadZipFile, OSError, KeyError):
                     continue
-                lines = [ln for ln in text.splitlines() if ln]
+                lines = [ln.removesuffix("\r") for ln in text.split("\n") if ln.strip("\r")]
                 for i in range(0, len(lines), 10000):
                     chunk = lines[i:i + 10000]
                     yield pd.DataFrame({"file_name": [name.rsplit("/", 1)[-1]] * len(chunk),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskpanel.functions.columns import text_to_double, text_to_long
+from riskpanel.functions.columns import only_json, text_to_double, text_to_long
 
 STATE_FIELDS = [
     "icao24", "callsign", "origin_country", "time_position", "last_contact", "longitude",
@@ -14,8 +14,8 @@ STATE_FIELDS = [
     "sensors", "geo_altitude", "squawk", "spi", "position_source",
 ]
 
-# Each element is kept as its raw JSON text so a JSON true can be told from the string "true".
-_BODY = T.StructType([T.StructField("states", T.ArrayType(T.ArrayType(T.StringType())))])
+# Elements keep their JSON types, so that true can be told from the text "true".
+_BODY = T.StructType([T.StructField("states", T.ArrayType(T.ArrayType(T.VariantType())))])
 
 
 def decode_state_vectors(snapshots: DataFrame) -> DataFrame:
@@ -25,14 +25,18 @@ def decode_state_vectors(snapshots: DataFrame) -> DataFrame:
     """
     exploded = snapshots.select(
         "snapshot_id", "fecha", "label", "region",
-        F.posexplode(F.from_json("body", _BODY).getField("states")).alias("pos", "s"),
+        F.posexplode(only_json("body", _BODY).getField("states")).alias("pos", "s"),
     )
 
-    def field(name: str):
+    def element(name: str):
         return F.try_element_at(F.col("s"), F.lit(STATE_FIELDS.index(name) + 1))
 
+    def field(name: str):
+        return F.try_variant_get(element(name), "$", "string")
+
     def json_true(name: str):
-        return F.coalesce(field(name) == F.lit("true"), F.lit(False))
+        boolean = F.schema_of_variant(element(name)) == "BOOLEAN"
+        return F.coalesce(boolean & (field(name) == "true"), F.lit(False))
 
     return exploded.select(
         "snapshot_id",

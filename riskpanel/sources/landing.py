@@ -38,14 +38,14 @@ def _batches(day_counts: list[tuple], rows_per_batch: int, max_days: int | None)
 
 def append_days(spark: SparkSession, rows: DataFrame, table: str, day_col: str, id_col: str,
                 dedup: Callable[[DataFrame], DataFrame], rows_per_batch: int = 20_000_000,
-                max_days: int | None = None) -> DataFrame:
+                max_days: int | None = None, age_col: str = "DATEADDED") -> DataFrame:
     """Append the days of ``rows`` not yet in ``table``, in batches of consecutive days.
 
     A batch closes when it would exceed ``rows_per_batch`` rows (or ``max_days`` days), so a
     small backfill commits once and a large one commits in bounded pieces that a restart skips.
-    Within a batch ``dedup`` keeps one row per id; ids already stored are left out (anti join on
-    the id column only).  The returned table is deduplicated again as a whole, so days loaded out
-    of order still give one row per id.
+    Within a batch ``dedup`` keeps one row per id.  A row is left out if its id is stored with the
+    same or a smaller ``age_col``.  The returned table is deduplicated again as a whole, so the
+    oldest copy counts in whatever order and batches the days were loaded.
     """
     done = loaded_days(spark, table, day_col)
     todo = rows.filter(~F.col(day_col).isin(list(done))) if done else rows
@@ -60,8 +60,10 @@ def append_days(spark: SparkSession, rows: DataFrame, table: str, day_col: str,
     for chunk in _batches(day_counts, rows_per_batch, max_days):
         batch = dedup(todo.filter(F.col(day_col).isin(chunk)))
         if path_exists(spark, table):
-            stored = spark.read.parquet(table).filter(~F.col(day_col).isin(chunk)).select(id_col)
-            batch = batch.join(stored, id_col, "left_anti")
+            stored = spark.read.parquet(table).filter(~F.col(day_col).isin(chunk)).select(
+                F.col(id_col).alias("__id"), F.col(age_col).alias("__age"))
+            batch = batch.join(stored, (F.col(id_col) == F.col("__id"))
+                               & (F.col("__age") <= F.col(age_col)), "left_anti")
         # each day folder gets its files from a few writers, not from every task
         batch = batch.repartition(F.col(day_col), F.pmod(F.xxhash64(id_col), F.lit(per_day)))
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskpanel.functions.columns import strip
+from riskpanel.functions.columns import only_json, strip
 
 MESSAGE_TYPES = ["PositionReport", "ShipStaticData"]
 
@@ -38,7 +38,7 @@ FLAT_COLUMNS = ["msg_id", "timestamp", "mmsi", "ship_name", "latitude", "longitu
 
 def parse_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     """Adds the parsed message as column ``m``; bodies that are not valid JSON are dropped."""
-    return messages.withColumn("m", F.from_json(F.col(value), _MESSAGE)) \
+    return messages.withColumn("m", only_json(value, _MESSAGE)) \
         .filter(F.col("m").isNotNull() & F.col("m.MessageType").isNotNull())
 
 

@@ -42,14 +42,19 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, table: str, key: str,
-                partition_by: list[str] | None = None) -> None:
-    """Append rows whose key is not stored yet.
+                partition_by: list[str] | None = None, age: str | None = None) -> None:
+    """Append rows whose key is not stored yet, or only with a larger ``age``.
 
     With ``partition_by`` the rows are hashed by the partition value first, so each partition
     folder gets its files from one writer instead of one file per task.
     """
     if path_exists(spark, table):
-        rows = rows.join(spark.read.parquet(table).select(key), key, "left_anti")
+        stored = spark.read.parquet(table)
+        known = F.col(key) == F.col("__key")
+        if age:
+            known &= F.col("__age") <= F.col(age)
+        rows = rows.join(stored.select(F.col(key).alias("__key"), F.col(age or key).alias("__age")),
+                         known, "left_anti")
     if partition_by:
         rows = rows.repartition(*partition_by)
     writer = rows.write.mode("append")
@@ -93,7 +98,8 @@ def ingest_news(spark: SparkSession, source: str, table: str, checkpoint: str,
     rel = stream.filter(relevance(preset, NEWS_COLUMNS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _append_new(spark, first_added(batch.select(*NEWS_COLUMNS)), table, "GlobalEventID")
+        _append_new(spark, first_added(batch.select(*NEWS_COLUMNS)), table, "GlobalEventID",
+                    age="DATEADDED")
 
     _run(rel, handle, checkpoint, available_now, timeout)
     return first_added(spark.read.parquet(table).select(*NEWS_COLUMNS))

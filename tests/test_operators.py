@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskpanel.functions.columns import yyyymmdd_to_date
 from riskpanel.models import metrics as ME
@@ -124,19 +125,68 @@ def test_knn_matches_brute_force(spark):
         assert preds[100 + i] == int(np.argmax(w))
 
 
-def test_grid_zone_join_matches_inline_placement(spark, sf001):
-    from riskpanel.operators.geo import _assign_zone_by_grid, assign_zone
+def test_zone_placement_equals_first_match_for_any_number_of_zones(spark, sf001):
+    from riskpanel.operators.geo import assign_zone, box_label, zone_boxes
     zones = spark.read.parquet(f"{sf001}/zones.parquet")
+    more = zones.unionByName(spark.range(300).select(
+        F.concat(F.lit("z"), "id").alias("name"), (F.col("id") % 20 + 10.5).alias("lat_min"),
+        (F.col("id") % 20 + 12.0).alias("lat_max"), (F.col("id") % 30 + 35.25).alias("lon_min"),
+        (F.col("id") % 30 + 37.0).alias("lon_max"), (F.col("id") + 100).cast("int")
+        .alias("priority")))
     pts = spark.read.parquet(f"{sf001}/hotspots.parquet").select("latitude", "longitude", "frp") \
         .unionByName(spark.createDataFrame([(27.5, 58.0, 1.0), (None, 56.0, 2.0), (0.0, 0.0, 3.0)],
                                            "latitude double, longitude double, frp double"))
-    def key(r):
-        return tuple(str(x) for x in (r.latitude, r.longitude, r.frp, r.zone))
-    inline = sorted(key(r) for r in
-                    assign_zone(pts, zones, "latitude", "longitude", keep_unplaced=True).collect())
-    grid = sorted(key(r) for r in
-                  _assign_zone_by_grid(pts, zones, "latitude", "longitude", "zone", True).collect())
-    assert inline == grid
+
+    def rows(df):
+        return sorted(tuple(map(str, r)) for r in df.select("latitude", "longitude", "frp",
+                                                            "zone").collect())
+
+    for table, count in ((zones, 1000), (more, 1000)):
+        first = box_label("latitude", "longitude", zone_boxes(table, count), None, None)
+        assert rows(assign_zone(pts, table, "latitude", "longitude", keep_unplaced=True)) == \
+            rows(pts.withColumn("zone", first))
+
+
+def test_positions_do_not_repeat(spark):
+    from riskpanel.operators.ordering import index_within
+    rows = spark.range(300_000).select("id", (F.col("id") % 3).alias("g"),
+                                       F.xxhash64("id").alias("o"))
+    got = index_within(rows, ["g"], ["o"], partitions=16).groupBy("g").agg(
+        F.count_distinct("idx").alias("n"), F.max("idx").alias("last")).collect()
+    assert [(r.n, r.last) for r in got] == [(100_000, 99_999)] * 3
+
+
+def test_absent_classes(spark):
+    from riskpanel.models.metrics import argmax_lowest, classification_report
+    row = spark.range(1).select(argmax_lowest([F.lit(None).cast("double"), F.lit(-5.0),
+                                               F.lit(-3.0)]).alias("best")).first()
+    assert row.best == 2
+    pred = spark.createDataFrame([(0, 0), (1, 1)], "target int, pred int")
+    report = {r.label: r.f1 for r in classification_report(pred).collect()}
+    assert report["macro avg"] == 1.0
+
+
+def test_only_whole_json_counts(spark):
+    from riskpanel.sources.flights import decode_state_vectors
+    # made-up bodies: the text "true" is no JSON true, and text after the value spoils a body
+    state = '["a", "b", "c", 1, 2, 3.5, 4.5, 5, %s, 6, 7, 8, null, 9, "s", false, 0]'
+    bodies = ['{"states": [' + state % v + "]}" for v in ("true", '"true"', "false")]
+    table = spark.createDataFrame([(i, b) for i, b in enumerate([*bodies, bodies[0] + " x"])],
+                                  "snapshot_id long, body string") \
+        .selectExpr("*", "date'2024-01-01' fecha", "'l' label", "'r' region")
+    got = decode_state_vectors(table).orderBy("snapshot_id").collect()
+    assert [(r.snapshot_id, r.on_ground) for r in got] == [(0, True), (1, False), (2, False)]
+    assert (got[0].icao24, got[0].longitude, got[0].time_position) == ("a", 3.5, 1)
+
+
+def test_html_ends_elements_implicitly_and_finds_nested_tables():
+    from riskpanel.functions.html import _TableReader, body_text
+    assert body_text("<body><p hidden>no<p>yes<ul><li hidden>no<li>two</ul></body>", 99) == "yestwo"
+    reader = _TableReader()
+    reader.feed("<table class=wikitable><tr><td>a<table class=wikitable><tr><td>b</table><td>c"
+                "</table>")
+    reader.close()
+    assert [[[c[0] for c in r] for r in t] for t in reader.tables] == [[["ab", "c"]], [["b"]]]
 
 
 def test_blocked_silhouette_matches_brute_force(spark):

@@ -36,9 +36,9 @@ def test_box_filters_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<latitude:double,longitude:double,frp:double>" in plan
 
 
-def test_zone_placement_needs_no_join(spark, sf001):
+def test_zone_placement_moves_no_rows_before_the_rollup(spark, sf001):
     plan = plan_of(sources.hotspots_daily(spark, sf001))
-    assert "Join" not in plan and "CASE WHEN" in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_no_full_outer_join_in_the_panel(spark, sf001):
