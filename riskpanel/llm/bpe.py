@@ -24,7 +24,7 @@ from riskpanel.llm.arrow import row_slices, utf8_buffer
 from riskpanel.session import ship_package
 
 #: Distinct words whose ids each Python worker remembers in each of two generations.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 450_000
 
 
 def byte_symbols() -> list[str]:
@@ -163,7 +163,7 @@ _UNCOMMON = re.compile("[^\x00-@\\[-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xdf-\
 #: A faster pattern with the same matches on such texts, by the vocabulary's pattern.
 _COMMON = {
     r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+": re.compile(
-        r"[a-zß-öø-ÿ]+|'(?:[stmd]|re|ve|ll)|[0-9]|(?:[^\sa-zß-öø-ÿ0-9]|[\x1c-\x1f])+"),
+        r"[a-zß-öø-ÿ]+|'(?:[stmd]|re|ve|ll)|[0-9]|[^\t-\r \x85\xa0a-zß-öø-ÿ0-9]+"),
 }
 #: Characters beyond the Latin, Greek, Cyrillic and Armenian blocks and common punctuation.
 _RARE = re.compile("[^\u0000-\u0557\u2010-\u2027]")
