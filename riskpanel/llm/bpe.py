@@ -13,6 +13,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from riskpanel.session import ship_package
 
 #: Distinct words whose ids each Python worker remembers in each of two generations.
 CACHED_WORDS = 450_000
+#: The same where the tokenizers library merges the words, which costs less than the memory.
+CACHED_LIBRARY_WORDS = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -40,16 +43,16 @@ class Recent(dict):
     When it is full it becomes the older generation, from which keys in use come back.
     """
 
-    def __init__(self, make):
+    def __init__(self, make, size: int):
         super().__init__()
-        self._make, self._older = make, {}
+        self._make, self._size, self._older = make, size, {}
 
     def __missing__(self, key):
         value = self._older.get(key)
         if value is None:
             value = self._make(key)
         if len(key) <= 64:
-            if len(self) >= CACHED_WORDS:
+            if len(self) >= self._size:
                 self._older = dict(self)
                 self.clear()
             self[key] = value
@@ -60,15 +63,15 @@ class Tokenizer:
     """Encodes texts to ids, as little-endian unsigned 32-bit integers, and decodes them.
 
     ``spec`` is the text of a ``tokenizer.json`` file whose model is byte-level BPE over the
-    matches of a split pattern, with optional lower-casing and an end-of-word suffix.
+    matches of a split pattern, with optional lower-casing and an end-of-word suffix.  With
+    ``by_library`` the tokenizers library merges each word's symbols.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, by_library: bool = False):
         spec_dict = json.loads(spec)
         model = spec_dict["model"]
         vocab = model["vocab"]
         self._spec = spec
-        self._library = None
         self._suffix = model.get("end_of_word_suffix") or ""
         steps = spec_dict["pre_tokenizer"]["pretokenizers"]
         self._pattern = regex.compile(next(s["pattern"]["Regex"] for s in steps
@@ -83,7 +86,10 @@ class Tokenizer:
         for rank, (a, b) in enumerate(model["merges"]):
             self._ranks[vocab[a]][vocab[b]] = rank
         self._merged = [vocab[a + b] for a, b in model["merges"]]
-        self._words = Recent(lambda word: array("I", self.merged(word.encode())).tobytes())
+        merged = self._library_merged if by_library else self.merged
+        self._words = Recent(lambda word: array("I", merged(word.encode())).tobytes(),
+                             CACHED_LIBRARY_WORDS if by_library else CACHED_WORDS)
+        self._symbols = str.maketrans({chr(b): s for b, s in enumerate(symbols)})
         special = {t["content"]: t["id"] for t in spec_dict["added_tokens"]}
         self._special = {s: np.uint32(i).tobytes() for s, i in special.items()}
         self._split_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") \
@@ -125,6 +131,19 @@ class Tokenizer:
                     push(queue, rank * size + left)
         return [i for i in ids if i >= 0]
 
+    @cached_property
+    def _library(self):
+        import tokenizers
+        return tokenizers.Tokenizer.from_str(self._spec)
+
+    @cached_property
+    def _library_model(self):
+        return self._library.model  # a copy, so taken once
+
+    def _library_merged(self, data: bytes) -> list[int]:
+        word = data.decode("latin-1").translate(self._symbols)
+        return [token.id for token in self._library_model.tokenize(word)]
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text; special tokens written out in it count as such."""
         if self._split_special and "<|" in text:
@@ -145,9 +164,6 @@ class Tokenizer:
         return b"".join(map(self._words.__getitem__, pattern.findall(text)))
 
     def _library_plain(self, text: str) -> bytes:
-        if self._library is None:
-            import tokenizers
-            self._library = tokenizers.Tokenizer.from_str(self._spec)
         normal = self._library.normalizer.normalize_str(text)
         data = {s: i for i, s in enumerate(byte_symbols())}
         return b"".join(array("I", self.merged(bytes(data[c] for c in word))).tobytes()
@@ -167,17 +183,12 @@ _COMMON = {
 }
 #: Characters beyond the Latin, Greek, Cyrillic and Armenian blocks and common punctuation.
 _RARE = re.compile("[^\u0000-\u0557\u2010-\u2027]")
-_LOADED: dict[int, Tokenizer] = {}
-
-
-def loaded(spec: str) -> Tokenizer:
-    """The tokenizer of a file's text, built once in each Python worker."""
-    key = hash(spec)
-    if key not in _LOADED:
-        _LOADED[key] = Tokenizer(spec)
-    return _LOADED[key]
 
 
+@lru_cache(maxsize=1)
+def loaded(spec: str, by_library: bool = False) -> Tokenizer:
+    """The tokenizer of a file's text, kept by each Python worker for its next tasks."""
+    return Tokenizer(spec, by_library)
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, decoded: bool = True) -> DataFrame:

@@ -52,7 +52,7 @@ def unpacked(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
                       file_ids: int = FILE_IDS) -> None:
-    """Encode ``docs`` and write them, each followed by ``end_id``, in order of ``doc_id``.
+    """Encode ``docs`` with the tokenizers library and write them, each followed by ``end_id``, in order of ``doc_id``.
 
     ``path`` is a new folder on any file system that Spark writes to.  Null and empty texts hold
     only the end id.  Rows without a ``doc_id`` come first, rows that share one are ordered by
@@ -64,7 +64,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         spec = spark.sparkContext.broadcast(f.read())  # a vocabulary: a few MB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = loaded(spec.value)
+        tokenizer = loaded(spec.value, by_library=True)
         width = 2 if len(tokenizer.strings) <= 1 << 16 and end_id < 1 << 16 else 4
         end = np.uint32(end_id).tobytes()
         names, ids, held = [], [], 0

@@ -116,6 +116,12 @@ def test_token_files_round_trip(spark):
         start += len(ids) // 4
 
 
+def test_no_documents_give_no_token_files(spark):
+    path = tempfile.mkdtemp(prefix="run-") + "/t"
+    write_token_files(odd_docs(spark).limit(0), path, tokenizer_file(), end_id=1)
+    assert read_token_files(spark, path).count() == 0
+
+
 def test_shards_hold_every_row_once(spark):
     docs = spark.range(0, 1000, 1, 7).select(F.col("id").alias("doc_id"), F.lit("x").alias("shard"))
     rows = shuffle_into_shards(docs, 24, seed=3).collect()
