@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,3 +134,54 @@ def test_shock_rows_split_golden(spark, sf001):
     rows = models.shock_rows(spark, sf001)
     counts = {r.split: r["count"] for r in rows.groupBy("split").count().collect()}
     assert counts == {"train": 214, "val": 71, "test": 73}
+
+
+def test_silhouette_estimate_equals_brute_force_when_clusters_are_taken_whole(spark):
+    from riskpanel.models import neighbors as NB
+
+    random = np.random.default_rng(6)
+    x = np.round(random.normal(size=(300, 2)) + 3 * (np.arange(300) % 3)[:, None], 3)
+    cluster, n = np.arange(300) % 3, random.integers(1, 9, 300)
+    x, cluster, n = np.vstack([x, [[50, 50]]]), np.append(cluster, 3), np.append(n, 1)  # one alone
+    rows = [(int(c), int(m), *map(float, v)) for c, m, v in zip(cluster, n, x)]
+    df = spark.createDataFrame(rows, "cluster int, n int, a double, b double")
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    want = 0.0
+    for i in range(300):
+        mean = [(d[i] * n)[cluster == c].sum() / (n[cluster == c].sum() - (c == cluster[i]))
+                for c in range(4)]
+        inside = mean.pop(cluster[i])
+        want += n[i] * (min(mean) - inside) / max(min(mean), inside)
+    want /= n.sum()
+
+    def estimate(partners):
+        r = NB.silhouette_estimate(df, ["a", "b"], partners).toPandas()
+        return (r.weight * r.silhouette).sum() / r.weight.sum()
+
+    assert estimate(10_000) == pytest.approx(want)
+    assert estimate(60) == pytest.approx(want, abs=0.05)
+
+
+def test_grouped_search_splits_only_large_groups(spark):
+    from riskpanel.models import neighbors as NB
+
+    random = np.random.default_rng(7)
+    group = np.where(np.arange(400) < 250, 0, np.arange(400))
+    group[250:340] //= 10
+    x = random.integers(0, 9, (400, 2)).astype(float)  # many ties
+    df = spark.createDataFrame([(int(g), i, 0, *map(float, v))
+                                for i, (g, v) in enumerate(zip(group, x))],
+                               "g int, rid long, target int, a double, b double")
+    got = NB.nearest(df, df, ["a", "b"], 3, qid="rid", tid="rid", by=["g"], exclude_self=True,
+                     query_block=40, train_block=30).collect()
+    want = {}
+    for i in range(400):
+        d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        near = [j for j in np.lexsort((np.arange(400), d)) if group[j] == group[i] and j != i]
+        want |= {(i, r + 1): j for r, j in enumerate(near[:3])}
+    assert {(r.qid, r["rank"]): r.tid for r in got} == want
+
+
+def test_event_places_form_clusters(spark, sf001):
+    row = evaluation.silhouette_sampled(spark, sf001).first()
+    assert row.k == 5 and row.n_points > row.n_places > 5 and 0 < row.silhouette <= 1
