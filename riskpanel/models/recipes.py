@@ -93,7 +93,7 @@ def fit_knn(train: DataFrame, features: list[str], k: int, metric: str,
             scale: bool = True) -> FittedKnn:
     scaler = FE.fit_standard(train, features) if scale else None
     stored = (scaler.apply(train) if scaler else train).select("rid", "target", *features)
-    return FittedKnn(scaler, stored.persist(), features, k, metric)
+    return FittedKnn(scaler, stored, features, k, metric)
 
 
 # ---------------------------------------------------------------- logistic regression
@@ -181,7 +181,7 @@ def fit_knn_shock(train: DataFrame, features: list[str], n_select: int = 15,
     projected = fitted.project(train).select("rid", "target",
                                              *[f"pc{i}" for i in range(n_comp)])
     resampled = NB.smote(projected, [f"pc{i}" for i in range(n_comp)], k=smote_k, seed=seed)
-    fitted.train = resampled.persist()
+    fitted.train = resampled
     return fitted
 
 

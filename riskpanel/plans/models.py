@@ -6,7 +6,9 @@ how well each model recovers the rule, not how well it forecasts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from riskpanel.models import features as FE
 from riskpanel.models import metrics as ME
 from riskpanel.models import neighbors as NB
 from riskpanel.models import recipes as RC
+from riskpanel.models.store import saved_recipe
 from riskpanel.operators.ordering import gaussian
 from riskpanel.operators.panel import risk_name
 from riskpanel.plans.panel import PANEL_TABLES, labelled_panel
@@ -96,6 +99,11 @@ def shock_features(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- naive Bayes
 
+def recipe(spark: SparkSession, root: str, name: str, fit: Callable):
+    """A fitted model with its preprocessing, fitted and saved by the first job that needs it."""
+    return saved_recipe(spark, root, name, PANEL_TABLES, fit)
+
+
 def _eval_rows(spark, root):
     p = prepared(spark, root)
     return p, p.filter(F.col("split") == "train"), p.filter(F.col("split").isin("val", "test"))
@@ -108,10 +116,20 @@ def _split_scores(pred: DataFrame, **kw) -> DataFrame:
 
 def _gaussian(spark, root):
     p, train, scored = _eval_rows(spark, root)
-    fitted = RC.fit_gaussian(train, FE.FEATURES, "standard")
+    fitted = gaussian_recipe(spark, root)
     return p, fitted, fitted.predict(scored)
 
 
+def gaussian_recipe(spark: SparkSession, root: str) -> RC.FittedGaussian:
+    train = _eval_rows(spark, root)[1]
+    return recipe(spark, root, "gaussian_nb", lambda: RC.fit_gaussian(train, FE.FEATURES))
+
+
+def complement_recipe(spark: SparkSession, root: str) -> RC.FittedComplement:
+    train = _eval_rows(spark, root)[1]
+    return recipe(spark, root, "complement_nb", lambda: RC.fit_complement(train, FE.FEATURES))
+
+
 def naive_bayes_eval(spark: SparkSession, root: str) -> DataFrame:
     """Gaussian naive Bayes with inverse-frequency priors: validation and test metrics."""
     _, fitted, pred = _gaussian(spark, root)
@@ -128,8 +146,8 @@ def naive_bayes_eval(spark: SparkSession, root: str) -> DataFrame:
 
 def complement_nb_eval(spark: SparkSession, root: str) -> DataFrame:
     """Complement naive Bayes on min-max scaled features: validation and test metrics."""
-    _, train, scored = _eval_rows(spark, root)
-    fitted = RC.fit_complement(train, FE.FEATURES)
+    _, _, scored = _eval_rows(spark, root)
+    fitted = complement_recipe(spark, root)
     rows = [(c, f, float(w)) for c, ws in fitted.model.weights.items()
             for f, w in zip(fitted.model.features, ws)]
     write_table(spark.createDataFrame(rows, "target int, feature string, weight double"),
@@ -151,8 +169,8 @@ def nb_error_days(spark: SparkSession, root: str) -> DataFrame:
 
 def nb_probability_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Posterior class probabilities per validation and test day; true high days marked."""
-    _, train, scored = _eval_rows(spark, root)
-    fitted = RC.fit_gaussian(train, FE.FEATURES, "standard")
+    _, _, scored = _eval_rows(spark, root)
+    fitted = gaussian_recipe(spark, root)
     probs = fitted.model.probabilities(fitted.scaler.apply(scored))
     return probs.select("fecha", "split", F.col("p0").alias("p_bajo"),
                         F.col("p1").alias("p_medio"), F.col("p2").alias("p_alto"),
@@ -173,19 +191,25 @@ def _knn_grid(spark, root) -> DataFrame:
         + F.col("k")
     best = F.row_number().over(Window.orderBy(F.desc("macro_f1"), order)) == 1
     return scores.select("metric", F.col("k").cast("int"), "macro_f1", "high_f1",
-                         best.alias("best"), "kappa", "accuracy"), train
+                         best.alias("best"), "kappa", "accuracy")
 
 
 def knn_tune(spark: SparkSession, root: str) -> DataFrame:
     """Distance-weighted k-NN over metric x k on validation days; the best model is saved."""
-    grid, train = _knn_grid(spark, root)
-    grid = write_table(grid, table_path(spark, root, "knn_grid"))
-    best = grid.filter("best").first()
-    write_table(train.select("rid", "target", *FE.FEATURES).withColumn("metric", F.lit(best.metric))
-                .withColumn("k", F.lit(best.k)), table_path(spark, root, "model_knn_best"))
+    grid = write_table(_knn_grid(spark, root), table_path(spark, root, "knn_grid"))
+    knn_recipe(spark, root, grid)
     return grid.select("metric", "k", "macro_f1", "high_f1", "best")
 
 
+def knn_recipe(spark: SparkSession, root: str, grid: DataFrame | None = None) -> RC.FittedKnn:
+    """The best k-NN of the grid, which is only searched if no model has been saved."""
+    def fit():
+        found = grid if grid is not None else _knn_grid(spark, root)
+        best = found.filter("best").first()
+        return RC.fit_knn(_eval_rows(spark, root)[1], FE.FEATURES, int(best.k), best.metric)
+    return recipe(spark, root, "knn", fit)
+
+
 def _logistic_grid(spark, root):
     scaled, _ = _scaled(spark, root)
     train = scaled.filter(F.col("split") == "train").persist()
@@ -216,8 +240,7 @@ def logistic_tune(spark: SparkSession, root: str) -> DataFrame:
     grid, fits = _logistic_grid(spark, root)
     grid = write_table(grid, table_path(spark, root, "logistic_grid"))
     best = grid.filter("best").first()
-    model = fits[(best.penalty, best.c)].model
-    model.write().overwrite().save(table_path(spark, root, "model_logistic_best"))
+    model = logistic_recipe(spark, root, fits[(best.penalty, best.c)]).model
     coef = model.coefficientMatrix.toArray()
     rows = [(RISK_LEVELS[ci], f, float(coef[ci][j]))
             for ci in range(coef.shape[0]) for j, f in enumerate(FE.FEATURES)]
@@ -229,6 +252,19 @@ def logistic_tune(spark: SparkSession, root: str) -> DataFrame:
     return grid.select("penalty", "c", "macro_f1", "high_f1", "best")
 
 
+def logistic_recipe(spark: SparkSession, root: str, best: RC.FittedLogistic | None = None
+                    ) -> RC.FittedLogistic:
+    """The best logistic model of the grid with its scaler; the grid is only searched if needed."""
+    def fit():
+        found = best
+        if found is None:
+            grid, fits = _logistic_grid(spark, root)
+            row = grid.filter("best").first()
+            found = fits[(row.penalty, row.c)]
+        return replace(found, scaler=_scaled(spark, root)[1])
+    return recipe(spark, root, "logistic", fit)
+
+
 # ---------------------------------------------------------------- shock-feature recipes
 
 def shock_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -241,24 +277,21 @@ def _shock_models(spark, root):
     rows = shock_rows(spark, root)
     rows = write_table(rows, table_path(spark, root, "shock_rows"))
     train = rows.filter(F.col("split") == "train")
-    knn, forest = _pool_map(lambda f: f(train, SHOCK_MODEL_FEATURES),
-                            [RC.fit_knn_shock, RC.fit_forest], workers=2)
+    knn, forest = _pool_map(
+        lambda f: recipe(spark, root, f[0], lambda: f[1](train, SHOCK_MODEL_FEATURES)),
+        [("knn_shock", RC.fit_knn_shock), ("forest", RC.fit_forest)], workers=2)
     return rows, knn, forest
 
 
 def knn_shock_train(spark: SparkSession, root: str) -> DataFrame:
     """Select, scale, project, oversample and classify with k-NN; validation and test metrics."""
     rows = write_table(shock_rows(spark, root), table_path(spark, root, "shock_rows"))
-    fitted = RC.fit_knn_shock(rows.filter(F.col("split") == "train"), SHOCK_MODEL_FEATURES)
-    write_table(fitted.train, table_path(spark, root, "model_knn_shock_train"))
+    fitted = recipe(spark, root, "knn_shock", lambda: RC.fit_knn_shock(
+        rows.filter(F.col("split") == "train"), SHOCK_MODEL_FEATURES))
     write_table(spark.createDataFrame(
         [(i, float(v)) for i, v in enumerate(fitted.explained)],
         "component int, explained_variance double"),
         table_path(spark, root, "knn_shock_explained_variance"))
-    write_table(spark.createDataFrame(
-        [(f, j, float(v)) for j, f in enumerate(fitted.selected)
-         for v in [fitted.scaler.shift[j]]], "feature string, position int, mean double"),
-        table_path(spark, root, "model_knn_shock_selected"))
     pred = fitted.predict(rows.filter(F.col("split").isin("val", "test")))
     return _split_scores(pred)
 
@@ -266,8 +299,8 @@ def knn_shock_train(spark: SparkSession, root: str) -> DataFrame:
 def forest_train(spark: SparkSession, root: str) -> DataFrame:
     """Select, scale, oversample and clean, then a class-weighted forest; metrics and importances."""
     rows = write_table(shock_rows(spark, root), table_path(spark, root, "shock_rows"))
-    fitted = RC.fit_forest(rows.filter(F.col("split") == "train"), SHOCK_MODEL_FEATURES)
-    fitted.model.write().overwrite().save(table_path(spark, root, "model_forest"))
+    fitted = recipe(spark, root, "forest", lambda: RC.fit_forest(
+        rows.filter(F.col("split") == "train"), SHOCK_MODEL_FEATURES))
     imp = fitted.importances()
     write_table(spark.createDataFrame(
         [(i + 1, f, float(v), i < 10) for i, (f, v) in enumerate(imp)],

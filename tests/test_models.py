@@ -185,3 +185,41 @@ def test_grouped_search_splits_only_large_groups(spark):
 def test_event_places_form_clusters(spark, sf001):
     row = evaluation.silhouette_sampled(spark, sf001).first()
     assert row.k == 5 and row.n_points > row.n_places > 5 and 0 < row.silhouette <= 1
+
+
+def test_saved_models_score_as_the_fitted_ones(spark, sf001, tmp_path):
+    from riskpanel.models import recipes as RC
+    from riskpanel.models.store import load_recipe, save_recipe
+
+    rows = models.shock_rows(spark, sf001)
+    train, val = rows.filter("split = 'train'"), rows.filter("split = 'val'")
+    for name, fitted in {
+        "gaussian": RC.fit_gaussian(train, FEATURES),
+        "logistic": RC.fit_logistic(train, FEATURES, "l2", 1.0, scale=True),
+        "knn_shock": RC.fit_knn_shock(train, FEATURES),
+    }.items():
+        save_recipe(spark, fitted, f"{tmp_path}/{name}")
+        loaded = load_recipe(spark, f"{tmp_path}/{name}")
+        want, got = ({r.rid: r.pred for r in m.predict(val).select("rid", "pred").collect()}
+                     for m in (fitted, loaded))
+        assert want == got and len(got) > 20
+
+
+def test_grids_mark_the_first_of_the_best_models(spark, sf001):
+    knn = models.knn_tune(spark, sf001).collect()
+    logistic = models.logistic_tune(spark, sf001).collect()
+    assert len(knn) == 3 * len(models.KNN_KS) and len(logistic) == 2 * len(models.LOGISTIC_CS)
+    for rows in (knn, logistic):
+        best = [r for r in rows if r.best]
+        assert len(best) == 1 and best[0].macro_f1 == max(r.macro_f1 for r in rows)
+
+
+def test_shock_models_are_fitted_once_and_agree_with_their_alerts(spark, sf001):
+    scores = {"knn_shock": models.knn_shock_train(spark, sf001).collect(),
+              "forest": models.forest_train(spark, sf001).collect()}
+    assert all({r.split for r in rows} == {"val", "test"} for rows in scores.values())
+    clean = {r.model: r.accuracy_clean for r in models.noise_sensitivity(spark, sf001).collect()}
+    for name, rows in scores.items():
+        assert clean[name] == pytest.approx(next(r.accuracy for r in rows if r.split == "test"))
+    check = models.extreme_value_check(spark, sf001).collect()
+    assert len(check) == 1 and check[0].passed == (check[0].risk == "ALTO")
