@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql.types import DataType, StructField, StructType
 
 #: Bytes of text handled at once, which bounds the memory of the vectorised steps.
-SECTION_BYTES = 1 << 22
+SECTION_BYTES = 1 << 20
 
 
 def extended(schema: StructType, **columns: DataType) -> StructType:

@@ -25,9 +25,7 @@ from riskpanel.llm.arrow import row_slices, utf8_buffer
 from riskpanel.session import ship_package
 
 #: Distinct words whose ids each Python worker remembers in each of two generations.
-CACHED_WORDS = 450_000
-#: The same where the tokenizers library merges the words, which costs less than the memory.
-CACHED_LIBRARY_WORDS = 200_000
+CACHED_WORDS = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -88,7 +86,7 @@ class Tokenizer:
         self._merged = [vocab[a + b] for a, b in model["merges"]]
         merged = self._library_merged if by_library else self.merged
         self._words = Recent(lambda word: array("I", merged(word.encode())).tobytes(),
-                             CACHED_LIBRARY_WORDS if by_library else CACHED_WORDS)
+                             CACHED_WORDS)
         self._symbols = str.maketrans({chr(b): s for b, s in enumerate(symbols)})
         special = {t["content"]: t["id"] for t in spec_dict["added_tokens"]}
         self._special = {s: np.uint32(i).tobytes() for s, i in special.items()}
