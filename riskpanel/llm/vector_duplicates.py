@@ -1,16 +1,20 @@
 """Near-duplicate vectors by NN-descent.
 
 Each vector keeps a short list of its most similar vectors.  The lists start from buckets of random
-hyperplanes and improve by comparing the neighbours of each vector with each other.  Dense groups
-fill a list with links and hide what lies beyond.  Such saturated lists are enlarged: members of a
-vector's own group give up their places, and the search goes on until no list finds a new link.
-Links are then confirmed and counted in double precision within each group, and a sample compared
-with all vectors tells how many links were found; a search that misses links goes on.
+hyperplanes and improve by comparing the neighbours of each vector with each other.  The hyperplanes
+go through the mean of the label, so they also part vectors that all point in similar directions.
+Dense groups fill a list with links and hide what lies beyond.  Such saturated lists are enlarged:
+members of a vector's own group give up their places, and the search goes on with new hyperplanes
+until no list finds a new link.  A new sample compared with all vectors then tells how many links
+were found; a search that misses links goes on, however many passes that takes.  Every further pass
+has joined groups, so the search ends.  Links are confirmed and counted in double precision within
+each group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +27,15 @@ from riskpanel.llm.vectors import matrix, one_per_id, usable
 from riskpanel.session import materialize, ship_package
 
 #: Length of a neighbour list, tables of random hyperplanes, and rounds of comparing neighbours.
-NEIGHBOURS, TABLES, ROUNDS = 8, 3, 2
+NEIGHBOURS, TABLES, ROUNDS = 8, 8, 2
+#: Hyperplanes of a table.  A bucket uses as many of them as it takes to make it small.
+PLANES = 60
 #: Vectors compared in one bucket and in one block of a group.
 BUCKET_ROWS, GROUP_ROWS = 512, 4096
 #: Half-precision similarities may be off by this much.
 MARGIN = 0.004
-#: Vectors compared with all others to audit the search, the recall asked for, and most searches.
-AUDITED, LEAST_RECALL, SEARCHES = 512, 0.995, 8
+#: Vectors compared with all others to audit the search, and the recall asked for.
+AUDITED, LEAST_RECALL = 512, 0.995
 
 
 def _halves(column: pa.Array) -> np.ndarray:
@@ -37,6 +43,11 @@ def _halves(column: pa.Array) -> np.ndarray:
     return np.frombuffer(data, np.float16).reshape(len(column), -1).astype(np.float32)
 
 
+def _binary(vectors: np.ndarray) -> pa.Array:
+    """Rows in half precision, as ``_halves`` reads them."""
+    return pa.array([r.tobytes() for r in vectors.astype(np.float16)], pa.binary())
+
+
 def _pairs(a: list, b: list, sims: list) -> pa.RecordBatch:
     kinds = np.int64, np.int64, np.float32
     return pa.RecordBatch.from_arrays(
@@ -72,25 +83,68 @@ def _best(names: list[str], most: int):
     return run
 
 
-def _bucketed(points: DataFrame, bits: int, width: int, seed: int) -> DataFrame:
-    """Pairs from buckets of vectors on the same sides of random hyperplanes."""
-    planes = np.random.default_rng(seed).normal(size=(width, TABLES * bits)).astype(np.float32)
+def _centres(points: DataFrame) -> DataFrame:
+    """Mean vector of each label that needs more than one bucket."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            coded = batch.column("label").dictionary_encode()
+            vectors = matrix(batch.column("unit"))
+            total = np.zeros((len(coded.dictionary), vectors.shape[1]))
+            np.add.at(total, coded.indices.to_numpy(), vectors)
+            yield pa.RecordBatch.from_arrays(
+                [coded.dictionary, pa.array(list(total), pa.list_(pa.float64()))],
+                names=["label", "total"])
+
+    large = points.groupBy("label").agg(F.count("node").alias("rows")) \
+        .filter(F.col("rows") > BUCKET_ROWS)
+    parts = points.select("label", "unit").mapInArrow(sums, "label string, total array<double>")
+    return parts.join(large, "label").select("label", "rows", F.posexplode("total")) \
+        .groupBy("label", "pos").agg((F.sum("col") / F.max("rows")).alias("mean")) \
+        .groupBy("label").agg(F.array_sort(F.collect_list(F.struct("pos", "mean"))).alias("all")) \
+        .select("label", F.col("all.mean").alias("centre"))
+
+
+def _bucketed(points: DataFrame, width: int, seed: int) -> DataFrame:
+    """Pairs from buckets of vectors on the same sides of random hyperplanes.
+
+    A bucket that holds too many vectors is split by further hyperplanes.  Only vectors that no
+    hyperplane parts are split at random.
+    """
+    planes = np.random.default_rng(seed).normal(size=(width, TABLES * PLANES)).astype(np.float32)
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            above = (_halves(batch.column("half")) @ planes > 0).reshape(-1, TABLES, bits)
-            code = (above * (1 << np.arange(bits))).sum(axis=2) * TABLES + np.arange(TABLES)
-            yield batch.append_column("codes", pa.array(list(code), pa.list_(pa.int64())))
-
-    filed = points.mapInArrow(sides, "node long, label string, component long, half binary, "
-                              "codes array<long>").withColumn("code", F.explode("codes"))
-    parts = filed.groupBy("label", "code").agg(
-        F.ceil(F.count("node") / BUCKET_ROWS).alias("parts"))
-    keyed = filed.join(parts, ["label", "code"]).select(
-        F.xxhash64("label", "code", F.pmod(F.xxhash64("node", F.lit(seed)), "parts"))
-        .alias("bucket"), "node", "component", "half")
+            above = (_halves(batch.column("aside")) @ planes > 0).reshape(-1, TABLES, PLANES)
+            codes = (above * (1 << np.arange(PLANES)[::-1])).sum(axis=2)
+            yield batch.drop_columns(["aside"]).append_column(
+                "codes", pa.array(list(codes), pa.list_(pa.int64())))
+
+    filed = points.select("node", "label", "aside").mapInArrow(
+        sides, "node long, label string, codes array<long>") \
+        .select("node", "label", F.posexplode("codes").alias("slot", "code"),
+                F.lit(0).alias("depth"))
+    bucket = ["label", "slot", "depth", "side"]
+    side = F.expr(f"shiftright(code, {PLANES} - depth)")
+    for number in count():
+        filed = materialize(filed.withColumn("side", side))
+        sizes = filed.groupBy(*bucket).agg(F.count("node").alias("rows"))
+        full = materialize(sizes.filter((F.col("rows") > BUCKET_ROWS) & (F.col("depth") < PLANES)))
+        if full.isEmpty():
+            break
+        # vectors that stay together get twice as many hyperplanes each time
+        more = F.when(F.col("rows").isNull(), 0).otherwise(
+            F.greatest(F.ceil(F.log2(F.col("rows") / BUCKET_ROWS)), F.lit(1 << number)))
+        filed = filed.join(full, bucket, "left").select(
+            "node", "label", "slot", "code",
+            F.least(F.lit(PLANES), F.col("depth") + more).cast("int").alias("depth"))
+    parts = sizes.select(*bucket, F.ceil(F.col("rows") / BUCKET_ROWS).alias("parts"))
+    keyed = filed.join(parts, bucket).select("node", F.xxhash64(
+        *bucket, F.pmod(F.xxhash64("node", F.lit(seed)), "parts")).alias("bucket")).join(
+            points.select("node", "component", "half"), "node")
     return keyed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _best(["bucket"], NEIGHBOURS), "a long, b long, similarity float")
 
@@ -102,14 +156,14 @@ def _lists(pairs: DataFrame, by: str = "a") -> DataFrame:
         .filter(F.col("place") <= NEIGHBOURS).drop("place")
 
 
-def _search(points: DataFrame, bits: int, width: int, seed: int) -> DataFrame:
+def _search(points: DataFrame, width: int, seed: int) -> DataFrame:
     """Neighbour lists without members of a vector's own component."""
-    lists = materialize(_lists(_bucketed(points, bits, width, seed)))
+    lists = materialize(_lists(_bucketed(points, width, seed)))
     for _ in range(ROUNDS):
         # a vector's neighbours in both directions meet, and each looks for better ones
         around = lists.select("a", "b").unionByName(
             _lists(lists, "b").select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-        met = around.join(points.withColumnRenamed("node", "b"), "b").select(
+        met = around.join(points.drop("aside").withColumnRenamed("node", "b"), "b").select(
             "a", F.col("b").alias("node"), "component", "half")
         better = met.repartition("a").sortWithinPartitions("a").mapInArrow(
             _best(["a"], 2), "a long, b long, similarity float")
@@ -158,9 +212,9 @@ def _linked(points: DataFrame, groups: DataFrame, least: float) -> DataFrame:
         .mapInArrow(_confirmed(least), "a long, b long, links long")
 
 
-def _audit(points: DataFrame, least: float) -> DataFrame:
+def _audit(points: DataFrame, least: float, seed: int) -> DataFrame:
     """All links of a bounded sample of vectors, by comparing it with every vector."""
-    sample = points.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "label", "unit") \
+    sample = points.orderBy(F.xxhash64("node", F.lit(seed))).limit(AUDITED).select("node", "label", "unit") \
         .toArrow()
     names, labels = sample.column("node").to_numpy(), np.array(sample.column("label").to_pylist())
     chosen = matrix(sample.column("unit").combine_chunks())
@@ -206,45 +260,53 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
 
     def halved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                half = [r.tobytes() for r in matrix(batch.column("unit")).astype(np.float16)]
-                yield batch.append_column("half", pa.array(half, pa.binary()))
+            if not batch.num_rows:
+                continue
+            unit = matrix(batch.column("unit"))
+            aside = unit.copy()
+            centre = batch.column("centre")
+            aside[np.asarray(centre.is_valid())] -= matrix(centre.drop_null()) \
+                if centre.null_count < len(centre) else 0
+            yield batch.drop_columns(["centre"]) \
+                .append_column("half", _binary(unit)).append_column("aside", _binary(aside))
 
     # equal vectors are one point
     same = rows.groupBy("label", "unit").agg(F.min("vec_id").alias("node"),
                                              F.count("vec_id").alias("copies"))
-    points = materialize(same.select("node", "copies", "label", "unit").mapInArrow(
-        halved, "node long, copies long, label string, unit array<double>, half binary"))
+    same = materialize(same)
+    points = materialize(same.join(_centres(same), "label", "left").select(
+        "node", "copies", "label", "unit", "centre").mapInArrow(
+            halved, "node long, copies long, label string, unit array<double>, half binary, "
+            "aside binary"))
     first = points.select(F.size("unit").alias("width")).first()
     if first is None:
         return _result(vectors, None)
-    most = points.groupBy("label").count().agg(F.max("count")).first()[0]
-    bits = max(1, round(np.log2(max(most / BUCKET_ROWS, 1))))
 
-    search = points.select("node", "label", F.col("node").alias("component"), "half")
+    def grouped(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        groups = materialize(components(links))
+        return groups, materialize(points.join(groups, "node", "left").select(
+            "node", "label", F.coalesce("component", "node").alias("component"), "half", "aside"))
+
+    search = points.select("node", "label", F.col("node").alias("component"), "half", "aside")
     links = None
-    for number in range(SEARCHES):
-        lists = _search(search, bits, first.width, seed=number)
+    for number in count():
+        lists = _search(search, first.width, seed=number)
         found = lists.filter(F.col("similarity") >= least - MARGIN).select("a", "b")
         fresh = not found.isEmpty()
         if fresh or links is None:
             links = materialize(found if links is None else links.unionByName(found))
-            groups = materialize(components(links))
-            search = materialize(points.join(groups, "node", "left").select(
-                "node", "label", F.coalesce("component", "node").alias("component"), "half"))
+            groups, search = grouped(links)
             if fresh:
                 continue  # lists may have been saturated with links: look past the groups
         # an audited link between two groups is one that the search missed
-        audited = _audit(points, least)
+        audited = _audit(points, least, seed=number)
         place = search.select("node", "component")
         checked = materialize(
             audited.join(place.toDF("a", "x"), "a").join(place.toDF("b", "y"), "b"))
         total, missed = checked.agg(F.count("a"), F.count_if(F.col("x") != F.col("y"))).first()
         if missed:
             links = materialize(links.unionByName(checked.filter("x <> y").select("a", "b")))
-            groups = materialize(components(links))
-            search = materialize(points.join(groups, "node", "left").select(
-                "node", "label", F.coalesce("component", "node").alias("component"), "half"))
+            groups, search = grouped(links)
         if missed <= (1 - LEAST_RECALL) * total:
             break
 

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from riskpanel.llm import vector_duplicates
 from riskpanel.llm.tool_calls import link_tool_calls, problems
 from riskpanel.llm.topk import top_k
 from riskpanel.llm.vector_duplicates import near_duplicate_vectors
@@ -58,6 +59,22 @@ def test_vector_duplicates_equal_brute_force(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vector_duplicates_among_similar_directions(spark, monkeypatch):
+    # one large label, all at a cosine of about 0.6, in which pairs at 0.95 are planted
+    monkeypatch.setattr(vector_duplicates, "BUCKET_ROWS", 16)
+    random = np.random.default_rng(5)
+    own = random.normal(size=(4000, 64)) / 8
+    own[2000:3000] = own[:1000] * 0.875 + own[2000:3000] * (1 - 0.875**2) ** 0.5
+    x = own * 0.4**0.5
+    x[:, 0] += 0.6**0.5
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)],
+                                  "vec_id long, embedding array<double>, label int")
+    got = near_duplicate_vectors(table).agg(F.sum("n_links")).first()[0]
+    assert got >= 0.995 * (near.sum() - len(x)) > 1000
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # made-up chats: a call before the one that it needs, a circle, bad arguments, a repeated id
     calls = spark.createDataFrame([
