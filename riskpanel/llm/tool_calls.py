@@ -106,6 +106,31 @@ def _places(calls: DataFrame) -> DataFrame:
             *key, F.coalesce("moved", "place").alias("place"), "last"))
 
 
+def plain_messages(messages: DataFrame) -> DataFrame:
+    """Turns that neither call a tool nor answer a call, as rows beside those of the calls.
+
+    ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``.  Returns the columns of
+    ``link_tool_calls`` with a row per message: its turn is its ``place``, ``json`` holds its role
+    and content, and what only calls have is null.
+    """
+    ship_package(messages.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [canonical({"role": r["role"], "content": r["text"]})
+                     for r in batch.to_pylist()]
+            yield batch.select(["conv_id", "turn"]).append_column(
+                "json", pa.array(texts, pa.string()))
+
+    turn = F.col("turn").cast("long").alias("turn")
+    written = messages.select(F.col("conv_id").cast("long").alias("conv_id"), turn, "role", "text") \
+        .mapInArrow(run, "conv_id long, turn long, json string")
+    missing = {"call_id": "string", "name": "string", "answered": "boolean",
+               "errors": "array<string>"}
+    return written.select("conv_id", F.col("turn").alias("place"), "turn",
+                          *(F.lit(None).cast(t).alias(c) for c, t in missing.items()), "json")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """Join calls with their results, order them, check their arguments and write them as JSON.
 
