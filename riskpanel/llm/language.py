@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
 from riskpanel.llm.arrow import extended, row_slices, utf8_buffer
-from riskpanel.llm.sampling import hashed_sample
+from riskpanel.llm.sampling import hashed_sample_per_group
 from riskpanel.session import ship_package
 
 WINDOW, WIDEST = 256, 4
 #: Filters of two, three and four bytes.
 FILTERS = (8, 12, 12)
-#: Labelled texts used for training, at most (about), and the language of texts without letters.
+#: Labelled texts of each language used for training, at most (about), so that a rare language is
+#: learned however large the table is, and the language of texts without letters.
 SAMPLE_ROWS = 4_000
 UNDETERMINED = "und"
 EPOCHS, BATCH, RATE = 12, 128, 0.02
@@ -133,13 +134,13 @@ def train(windows: np.ndarray, classes: np.ndarray, languages: list[str], seed:
 
 
 def fit_languages(docs: DataFrame, most: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Train on about ``most`` rows of ``docs`` with a ``text`` and a ``lang``.
+    """Train on about ``most`` rows of each language of ``docs`` with a ``text`` and a ``lang``.
 
     One window is taken from the middle of each text and a short one from its start, so that the
     network also learns short texts.  Returns None if no row is labelled.
     """
     labelled = docs.filter("lang is not null and length(text) > 0").select("doc_id", "text", "lang")
-    rows = hashed_sample(labelled, most).select(
+    rows = hashed_sample_per_group(labelled, "lang", most).select(
         "lang", F.lower(F.substring("text", 1, WINDOW)).alias("start"),
         F.lower(F.expr(f"substring(text, cast(length(text) / 2 as int), {WINDOW})"))
         .alias("middle")).toArrow().to_pylist()

@@ -191,6 +191,18 @@ def test_languages_on_held_out_rows(spark, sf01):
     assert [odd[i].lang_pred for i in range(3)] == ["und"] * 3 and odd[3].lang_pred != "und"
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    # made-up texts: 40 of 20,040 are in a language of their own
+    rows = spark.range(20_040).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 501 == 0, "el").otherwise("en")
+        .alias("lang"), F.when(F.col("id") % 501 == 0, "καλημέρα σε όλους").otherwise(
+            "good morning to all").alias("text"))
+    model = fit_languages(rows, 100)
+    assert model.languages == ["el", "en"]
+    found = identify_languages(rows.filter("lang = 'el'"), model)
+    assert found.filter("lang_pred = 'el'").count() == 40
+
+
 @pytest.mark.parametrize("job", [
     near_duplicates, mix_sources, lambda d: shuffle_into_shards(d, 3),
     lambda d: encode_documents(d, tokenizer_file()),
