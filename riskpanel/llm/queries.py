@@ -12,13 +12,14 @@ from riskpanel.llm.language import fit_languages, identify_languages
 from riskpanel.llm.mixing import mix_sources
 from riskpanel.llm.near_duplicates import near_duplicates
 from riskpanel.llm.quality import fit_quality, score_quality
+from riskpanel.llm.quality_rules import fit_rules, judge, measure, vote
 from riskpanel.llm.sampling import fold
 from riskpanel.llm.sharding import shuffle_into_shards
 from riskpanel.llm.token_files import read_token_files, write_token_files
 from riskpanel.llm.topk import top_k
 from riskpanel.llm.vector_duplicates import near_duplicate_vectors
 from riskpanel.llm.vectors import usable
-from riskpanel.session import read_table, scratch_path
+from riskpanel.session import materialize, read_table, scratch_path
 
 #: Texts that score lower count as bad.
 LEAST_QUALITY = 0.3
@@ -102,3 +103,12 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def vector_classes(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate class and number of links of every embedding."""
     return near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document and whether the quality rules together keep it."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    voted = materialize(vote(measure(docs)).drop("text"))
+    return judge(voted, fit_rules(voted)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "probability")
