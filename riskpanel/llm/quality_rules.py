@@ -27,15 +27,14 @@ LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 #: Each rule: its measure, and the ranges of values that are good and that are not bad.
 RULES = {
-    "symbols a word": (F.try_divide("n_symbols", "n_words"), (0, 0.02), (0, 0.1)),
-    "share of marks": (F.try_divide("n_marks", "word_chars"), (0, 0.1), (0, 0.2)),
-    "share of capitals": (F.try_divide("n_capitals", "word_chars"), (0, 0.15), (0, 0.3)),
-    "exclamations a word": (F.try_divide("n_exclamations", "n_words"), (0, 0.03), (0, 0.15)),
-    "characters a word": (F.try_divide("word_chars", "n_words"), (3, 10), (2, 14)),
-    "repeated words": (F.try_divide("n_repeat_words", "n_words"), (0, 0.2), (0, 0.4)),
-    "repeated lines": (F.try_divide("n_dup_lines", "n_lines"), (0, 0.1), (0, 0.3)),
-    "different words": (F.try_divide(F.col("n_distinct_words"), F.sqrt("n_words")),
-                        (4, 1e9), (2, 1e9)),
+    "symbols a word": ("try_divide(n_symbols, n_words)", (0, 0.02), (0, 0.1)),
+    "share of marks": ("try_divide(n_marks, word_chars)", (0, 0.1), (0, 0.2)),
+    "share of capitals": ("try_divide(n_capitals, word_chars)", (0, 0.15), (0, 0.3)),
+    "exclamations a word": ("try_divide(n_exclamations, n_words)", (0, 0.03), (0, 0.15)),
+    "characters a word": ("try_divide(word_chars, n_words)", (3, 10), (2, 14)),
+    "repeated words": ("try_divide(n_repeat_words, n_words)", (0, 0.2), (0, 0.4)),
+    "repeated lines": ("try_divide(n_dup_lines, n_lines)", (0, 0.1), (0, 0.3)),
+    "different words": ("try_divide(n_distinct_words, sqrt(n_words))", (4, 1e9), (2, 1e9)),
 }
 ROUNDS = 200
 #: More than a text has words.
@@ -140,7 +139,7 @@ def vote(measured: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (
         F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("votes", F.array(*(
-        F.when(value.between(*good), 1).when(~value.between(*fair), -1).otherwise(0)
+        F.when(F.expr(value).between(*good), 1).when(~F.expr(value).between(*fair), -1).otherwise(0)
         for value, good, fair in RULES.values())))
 
 

@@ -19,6 +19,7 @@ from riskpanel.llm.token_files import read_token_files, write_token_files
 from riskpanel.llm.topk import top_k
 from riskpanel.llm.vector_duplicates import near_duplicate_vectors
 from riskpanel.llm.vectors import usable
+from riskpanel.llm.whitening import fit_whitening, on_grid, whiten
 from riskpanel.session import materialize, read_table, scratch_path
 
 #: Texts that score lower count as bad.
@@ -112,3 +113,18 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judge(voted, fit_rules(voted)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "probability")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 16 uncorrelated components of every embedding, strongest first, one a row."""
+    table = read_table(spark, root, "embeddings").filter(usable(F.col("embedding"))) \
+        .select("vec_id", on_grid(F.col("embedding"), 64, 1_000_000).alias("x"))
+    model = fit_whitening(table, "x", most=16)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whiten(table, "x", model) \
+        .select("vec_id", F.col("deviation").cast("long").alias("deviation"),
+                F.posexplode("whitened").alias("place", "whitened")) \
+        .select("vec_id", (F.col("place") + 1).alias("component"),
+                F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                F.get(explained, "place").alias("explained"),
+                F.lit(model.identity_error).alias("identity_error"))
