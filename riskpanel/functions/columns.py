@@ -18,9 +18,10 @@ def only_json(text: str | Column, schema) -> Column:
     """The one JSON value that a text consists of; anything before or after it gives null.
 
     ``from_json`` stops after the first value.  Inside brackets, a second value or other text
-    makes the array longer or invalid.
+    makes the array longer or invalid.  Single quotes and NaN, which Spark allows, are no JSON.
     """
-    values = F.from_json(F.concat(F.lit("["), col(text), F.lit("]")), T.ArrayType(schema))
+    values = F.from_json(F.concat(F.lit("["), col(text), F.lit("]")), T.ArrayType(schema),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return F.when(F.size(values) == 1, F.get(values, 0))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel.models.metrics import CLASSES, argmax_lowest
@@ -133,3 +133,51 @@ def fit_complement_nb(train: DataFrame, features: list[str], label: str = "targe
         tot = sum(comp)
         weights[c] = [-math.log(x / tot) for x in comp]
     return ComplementNB(list(features), list(CLASSES), weights)
+
+
+# ---------------------------------------------------------------- one model per series
+
+def fit_series(train: DataFrame, key: str, features: list[str], label: str = "target",
+               var_smoothing: float = 1e-9) -> DataFrame:
+    """Scaling and Gaussian naive Bayes of each series from its own training rows, as a table.
+
+    One row per series and class that it has: the series' ``shift`` and ``scale``, and the class'
+    ``prior`` (by inverse frequency), ``mean`` and ``variance`` of the scaled features.  Two grouped
+    aggregates fit any number of series.
+    """
+    def moments(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.array(*(F.avg(f) for f in features)).alias("mean"),
+            F.array(*(F.var_pop(f) for f in features)).alias("variance"))
+
+    overall = moments(train, key).select(
+        key, F.col("mean").alias("shift"),
+        F.transform("variance", lambda v: F.when(v > 0, F.sqrt(v)).otherwise(1.0)).alias("scale"))
+    scaled = scale_series(train, overall, key, features)
+    least = moments(scaled, key).select(key, (F.array_max("variance") * var_smoothing).alias("least"))
+    classes = moments(scaled, key, label).join(least, key)
+    share = (1 / F.col("n")) / F.sum(1 / F.col("n")).over(Window.partitionBy(key))
+    return classes.join(overall, key).select(
+        key, label, share.alias("prior"), "mean", F.transform(
+            "variance", lambda v: F.greatest(v + F.col("least"), F.lit(1e-300))).alias("variance"),
+        "shift", "scale")
+
+
+def scale_series(rows: DataFrame, scales: DataFrame, key: str, features: list[str]) -> DataFrame:
+    """Each feature in the units of its own series."""
+    joined = rows.join(scales.select(key, "shift", "scale").distinct(), key)
+    return joined.withColumns({f: (F.col(f) - F.get("shift", F.lit(i))) / F.get("scale", F.lit(i))
+                               for i, f in enumerate(features)}).drop("shift", "scale")
+
+
+def predict_series(rows: DataFrame, fitted: DataFrame, key: str, order: str, features: list[str],
+                   label: str = "target") -> DataFrame:
+    """The likeliest class of each row, ties to the lower one, as ``key``, ``order`` and ``pred``."""
+    model = fitted.select(key, F.col(label).alias("__class"), "prior", "mean", "variance")
+    score = F.log("prior")
+    for i, f in enumerate(features):
+        m, v = F.get("mean", F.lit(i)), F.get("variance", F.lit(i))
+        score = score - 0.5 * F.log(2 * math.pi * v) - (F.col(f) - m) * (F.col(f) - m) / (2 * v)
+    return scale_series(rows, fitted, key, features).join(model, key) \
+        .groupBy(key, order).agg(F.max(F.struct(score, -F.col("__class"))).alias("best")) \
+        .select(key, order, (-F.col("best.col2")).alias("pred"))

@@ -12,10 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.models import bayes, features as FE, neighbors as NB
+from riskpanel.models.metrics import CLASSES
 
 
 def class_weights(train: DataFrame, label: str = "target") -> dict[int, float]:
@@ -198,6 +200,14 @@ class FittedForest:
         keep = df.columns
         return out.select(*[F.col(c) for c in keep], F.col("__pred").cast("int").alias("pred"))
 
+    def probabilities(self, df: DataFrame) -> DataFrame:
+        """Add the probabilities ``p0``, ``p1`` and ``p2``; a class that training lacked has 0."""
+        vec = VectorAssembler(inputCols=self.selected, outputCol="__v").transform(
+            self.scaler.apply(df).select(*self.selected, F.struct(*df.columns).alias("__row")))
+        out = self.model.transform(vec).withColumn("__prob", vector_to_array("__prob"))
+        return out.select("__row.*", *(F.coalesce(F.get("__prob", F.lit(c)), F.lit(0.0))
+                                       .alias(f"p{c}") for c in CLASSES))
+
     def importances(self) -> list[tuple[str, float]]:
         imp = self.model.featureImportances.toArray().tolist()
         return sorted(zip(self.selected, imp), key=lambda t: (-t[1], t[0]))
@@ -211,10 +221,28 @@ def fit_forest(train: DataFrame, features: list[str], n_select: int = 15, trees:
     scaler = FE.fit_standard(train, selected)
     z = scaler.apply(train).select("rid", "target", *selected)
     resampled = NB.tomek_clean(NB.smote(z, selected, k=smote_k, seed=seed), selected)
-    weighted = with_weights(resampled, class_weights(resampled))
-    vec = VectorAssembler(inputCols=selected, outputCol="__v").transform(stable_order(weighted))
-    rf = RandomForestClassifier(featuresCol="__v", labelCol="target", weightCol="w",
-                                predictionCol="__pred", rawPredictionCol="__raw",
-                                probabilityCol="__prob", numTrees=trees, maxDepth=depth,
-                                featureSubsetStrategy="sqrt", seed=seed, maxBins=128)
-    return FittedForest(selected, scaler, rf.fit(vec))
+    model = _forest(resampled, selected, class_weights(resampled), trees, depth, seed)
+    return FittedForest(selected, scaler, model)
+
+
+def _forest(train: DataFrame, features: list[str], weights: dict[int, float], trees: int,
+            depth: int, seed: int):
+    vec = VectorAssembler(inputCols=features, outputCol="__v").transform(
+        stable_order(with_weights(train, weights)))
+    return RandomForestClassifier(featuresCol="__v", labelCol="target", weightCol="w",
+                                  predictionCol="__pred", rawPredictionCol="__raw",
+                                  probabilityCol="__prob", numTrees=trees, maxDepth=depth,
+                                  featureSubsetStrategy="sqrt", seed=seed, maxBins=128).fit(vec)
+
+
+#: Weights for classes whose costs are known, instead of weights from their frequencies.
+RISK_WEIGHTS = {0: 1.0, 1: 1.5, 2: 3.0}
+
+
+def fit_weighted_forest(train: DataFrame, features: list[str],
+                        weights: dict[int, float] = RISK_WEIGHTS, trees: int = 200, depth: int = 8,
+                        seed: int = 42) -> FittedForest:
+    """A forest on all standardised features with a fixed weight for each class."""
+    scaler = FE.fit_standard(train, features)
+    return FittedForest(features, scaler,
+                        _forest(scaler.apply(train), features, weights, trees, depth, seed))

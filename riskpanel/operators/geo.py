@@ -7,6 +7,8 @@ it works for any number of zones, in batches and in streams.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,3 +68,47 @@ def assign_zone(df: DataFrame, zones: DataFrame, lat: str, lon: str, out: str =
         .withColumn(out, F.get(holding, 0)["name"]) \
         .drop("__cell_lat", "__cell_lon", "__boxes")
     return placed if keep_unplaced else placed.filter(F.col(out).isNotNull())
+
+
+#: Radius of the sphere on which distances are measured.
+EARTH_KM = 6371.0
+#: So many places are sent to every task; more are joined by shuffle.
+BROADCAST_PLACES = 50_000
+
+
+def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance of two points in degrees along the sphere."""
+    half = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2) + F.cos(F.radians(lat1)) \
+        * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
+    return 2 * EARTH_KM * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
+
+
+def near(places: DataFrame, records: DataFrame, km: float, days: int) -> DataFrame:
+    """Every record with every place that is at most ``km`` and ``days`` away from it.
+
+    Places have ``fecha``, ``lat`` and ``lon``; records have ``at_day``, ``at_lat`` and ``at_lon``.
+    A place is copied to the days and one-degree cells that its circle touches, across the date line
+    too, so the join is on equal keys and records are never copied.  Rows without a date or a
+    coordinate are near nothing.
+    """
+    reach = math.degrees(km / EARTH_KM) + 1e-6
+    # meridians converge: the circle spans more degrees of longitude away from the equator
+    width = F.when(F.abs("lat") + reach >= 90, 180.0).otherwise(F.degrees(F.asin(F.least(
+        F.lit(1.0), math.sin(math.radians(reach)) / F.cos(F.radians("lat"))))))
+    around = F.when(width >= 179, F.sequence(F.lit(0).cast("long"), F.lit(359).cast("long"))) \
+        .otherwise(F.array_distinct(F.transform(
+            F.sequence(F.floor(F.col("lon") - width), F.floor(F.col("lon") + width)),
+            lambda x: F.pmod(x, F.lit(360)))))
+    known = places.filter("fecha is not null and lat is not null and lon is not null")
+    cells = known.withColumn("at_day", F.explode(F.sequence(
+        F.date_sub("fecha", days), F.date_add("fecha", days)))) \
+        .withColumn("__row", F.explode(F.sequence(F.floor(F.col("lat") - reach),
+                                                  F.floor(F.col("lat") + reach)))) \
+        .withColumn("__column", F.explode(around))
+    if known.count() <= BROADCAST_PLACES:
+        cells = F.broadcast(cells)
+    return records.withColumn("__row", F.floor("at_lat")) \
+        .withColumn("__column", F.pmod(F.floor("at_lon"), F.lit(360))) \
+        .join(cells, ["at_day", "__row", "__column"]) \
+        .filter(great_circle_km(F.col("lat"), F.col("lon"), F.col("at_lat"), F.col("at_lon")) <= km) \
+        .drop("__row", "__column")

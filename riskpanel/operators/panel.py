@@ -116,3 +116,13 @@ def filter_active_days(panel: DataFrame,
     if not present:
         return panel.limit(0)
     return panel.filter(reduce(lambda a, b: a | b, [F.col(c) > 0 for c in present]))
+
+
+def runs_of_days(days: DataFrame, keys: list[str], date_col: str = "fecha",
+                 out: str = "run") -> DataFrame:
+    """Mark each longest run of consecutive dates of a series with a date of its own.
+
+    ``days`` has one row per series and date.
+    """
+    place = F.row_number().over(series_window(keys, date_col))
+    return days.withColumn(out, F.date_sub(date_col, place))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel.functions.columns import utc_date
@@ -65,3 +65,20 @@ def daily_traffic(placed: DataFrame, tankers: DataFrame | None = None) -> DataFr
 def tanker_flags(rows: DataFrame) -> DataFrame:
     """MMSIs with any static message of ship type 80-89 (a per-vessel aggregate)."""
     return rows.filter(is_tanker()).select("mmsi").distinct().withColumn("tanker", F.lit(True))
+
+
+def silences(positions: DataFrame, hours: int = 24) -> DataFrame:
+    """Successive messages of a vessel that are more than ``hours`` apart, as ``last`` and ``next``.
+
+    A gap that long can't lie inside a stretch of ``hours``.  So only the first and last message of
+    each stretch are compared, and a vessel that sends very many never fills a task.  Repeated
+    messages change nothing.
+    """
+    point = F.struct(F.col("sent_at").alias("time"), "msg_id", "lat", "lon")
+    stretch = F.floor(F.unix_micros("sent_at") / (hours * 3_600_000_000))
+    ends = positions.groupBy("mmsi", stretch.alias("stretch")).agg(
+        F.min(point).alias("first"), F.max(point).alias("last"))
+    following = F.lead("first").over(Window.partitionBy("mmsi").orderBy("stretch"))
+    gap = F.unix_micros("next.time") - F.unix_micros("last.time")
+    return ends.withColumn("next", following).withColumn("gap_hours", gap / 3_600_000_000) \
+        .filter(gap > hours * 3_600_000_000).select("mmsi", "last", "next", "gap_hours")

@@ -71,3 +71,25 @@ def flatten_messages(parsed: DataFrame) -> DataFrame:
 def decode_vessel_messages(messages: DataFrame) -> DataFrame:
     """Raw messages to flat rows of position and static-data types (redeliveries kept)."""
     return flatten_messages(parse_messages(messages))
+
+
+_METADATA = T.StructType([T.StructField("Metadata", T.StructType([
+    T.StructField("MMSI", T.LongType()),
+    T.StructField("Latitude", T.DoubleType()),
+    T.StructField("Longitude", T.DoubleType()),
+    T.StructField("time_utc", T.StringType()),
+]))])
+
+
+def vessel_positions(messages: DataFrame) -> DataFrame:
+    """Vessel, place and time of each valid message of any type that names its vessel.
+
+    ``sent_at`` is the time in the message, or its arrival where that is missing or unreadable.
+    """
+    m = messages.select("msg_id", "received_at", only_json("value", _METADATA)["Metadata"].alias("m"))
+    # 2024-01-31 06:00:00.5 +0000 UTC
+    sent = F.regexp_replace("m.time_utc", r"^(\S+ \S+) ([+-]\d\d)(\d\d)( \w+)?$", "$1$2:$3")
+    return m.filter("m.MMSI is not null").select(
+        "msg_id", "received_at", F.coalesce(sent.try_cast("timestamp"), "received_at")
+        .alias("sent_at"), F.col("m.MMSI").alias("mmsi"), F.col("m.Latitude").alias("lat"),
+        F.col("m.Longitude").alias("lon"))
