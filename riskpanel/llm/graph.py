@@ -7,26 +7,25 @@ from pyspark.sql import functions as F
 
 from riskpanel.session import materialize
 
+#: The links of one node go to so many places.
+PARTS = 64
+
 
 def components(links: DataFrame) -> DataFrame:
     """For each node of ``links`` (a, b), the smallest node that its links reach.
 
     Returns ``node`` and ``component``.  Every round links each node's larger neighbours, then
-    its smaller ones, to the smallest neighbour, until only stars are left.  Each node's minimum
-    is aggregated before the shuffle, so a node with very many links does not burden one task.
-    Links with a null end are ignored.
+    its smaller ones, to the smallest neighbour, until only stars are left.  The links of a node with
+    very many are dealt over several tasks.  Links with a null end are ignored.
     """
     links = materialize(_ordered(links.select("a", "b")))
     seen = _fingerprint(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")) \
-            .withColumn("least", F.least("a", "least"))
-        larger = _ordered(both.join(least, "a").filter("b > a").select(
-            F.col("b").alias("a"), F.col("least").alias("b")))
+        larger = _ordered(_with_least(both).filter("b > a").select(
+            F.col("b").alias("a"), F.least("a", "least").alias("b")))
         # each row now goes from the larger to the smaller node
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a")
+        smaller = _with_least(larger)
         links = materialize(_ordered(
             smaller.select("a", F.col("least").alias("b")).unionByName(
                 smaller.select(F.col("b").alias("a"), F.col("least").alias("b")))))
@@ -39,6 +38,17 @@ def components(links: DataFrame) -> DataFrame:
         .unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))
 
 
+def _with_least(links: DataFrame) -> DataFrame:
+    """Add to each link the smallest ``b`` that its ``a`` is linked with.
+
+    The links of one node are split into parts, and what joins on the node alone is a row a part.
+    """
+    links = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    parts = links.groupBy("a", "part").agg(F.min("b").alias("least"))
+    least = parts.groupBy("a").agg(F.min("least").alias("least"))
+    return links.join(parts.drop("least").join(least, "a"), ["a", "part"]).drop("part")
+
+
 def _ordered(links: DataFrame) -> DataFrame:
     """Distinct links from the larger to the smaller node, without loops."""
     return links.filter("a <> b").select(F.greatest("a", "b").alias("a"),
