@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from riskpanel.session import materialize
 
-#: The links of one node go to so many places.
+#: The links of one node go to so many places, unless there are few links in all.
 PARTS = 64
+FEW_LINKS = 1_000_000
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -22,10 +23,10 @@ def components(links: DataFrame) -> DataFrame:
     seen = _fingerprint(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = _ordered(_with_least(both).filter("b > a").select(
+        larger = _ordered(_with_least(both, seen[0]).filter("b > a").select(
             F.col("b").alias("a"), F.least("a", "least").alias("b")))
         # each row now goes from the larger to the smaller node
-        smaller = _with_least(larger)
+        smaller = _with_least(larger, seen[0])
         links = materialize(_ordered(
             smaller.select("a", F.col("least").alias("b")).unionByName(
                 smaller.select(F.col("b").alias("a"), F.col("least").alias("b")))))
@@ -38,11 +39,14 @@ def components(links: DataFrame) -> DataFrame:
         .unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))
 
 
-def _with_least(links: DataFrame) -> DataFrame:
+def _with_least(links: DataFrame, count: int) -> DataFrame:
     """Add to each link the smallest ``b`` that its ``a`` is linked with.
 
-    The links of one node are split into parts, and what joins on the node alone is a row a part.
+    Where ``count`` is large, the links of one node are split into parts, and what joins on the node
+    alone is a row a part.  So few that one task could hold them all are joined in one step.
     """
+    if count <= FEW_LINKS:
+        return links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a")
     links = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
     parts = links.groupBy("a", "part").agg(F.min("b").alias("least"))
     least = parts.groupBy("a").agg(F.min("least").alias("least"))

@@ -7,7 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from riskpanel.llm.graph import components
+from riskpanel.llm import graph
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string"
 
@@ -49,8 +49,10 @@ def test_stages_take_odd_rows_and_none(spark, sf001, name, stage):
     assert ids and (name == "source mix" or set(range(12)) <= ids)
 
 
-def test_components_with_a_hub(spark):
+@pytest.mark.parametrize("few", [0, 1_000_000])
+def test_components_with_a_hub(spark, monkeypatch, few):
+    monkeypatch.setattr(graph, "FEW_LINKS", few)
     links = [(7, i) for i in range(100, 2000)] + [(1999, 3), (50, 51), (51, 52), (None, 1), (60, 60)]
-    got = {r.node: r.component for r in components(
+    got = {r.node: r.component for r in graph.components(
         spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 3 for i in [3, 7, *range(100, 2000)]}, **{i: 50 for i in (50, 51, 52)}}
