@@ -185,65 +185,56 @@ def wiki_tables(html: str | None) -> list[tuple[int, int, dict]]:
 
 
 class _ArticleReader(HTMLParser):
-    """Per <article>: first h2 (else h3) text, first time@datetime and first link href."""
+    """Per <article>: first h2 and h3 text, first time@datetime and first link href.
+
+    Articles can lie inside others; what an inner one holds, the outer ones hold too.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.articles: list[dict] = []
-        self.cur = None
-        self.depth = 0
+        self.open: list[dict] = []
         self.heading = None
         self.raw = 0
 
+    def _first(self, name: str, value: str):
+        for article in self.open:
+            if article[name] is None:
+                article[name] = value
+
     def handle_starttag(self, tag, attrs):
         if tag in RAW:
             self.raw += 1
-            return
-        if tag == "article":
-            if self.cur is None:
-                self.cur = {"h2": None, "h3": None, "time": None, "href": None}
-                self.depth = 1
-            else:
-                self.depth += 1
-            return
-        if self.cur is None:
-            return
-        if tag in ("h2", "h3") and self.heading is None and self.cur[tag] is None:
+        elif tag == "article":
+            self.articles.append({"h2": None, "h3": None, "time": None, "href": None})
+            self.open.append(self.articles[-1])
+        elif tag in ("h2", "h3") and self.open and self.heading is None:
             self.heading = (tag, [])
-        elif tag == "time" and self.cur["time"] is None:
-            self.cur["time"] = _attr(attrs, "datetime") or ""
-        elif tag == "a" and self.cur["href"] is None and _attr(attrs, "href") is not None:
-            self.cur["href"] = _attr(attrs, "href")
+        elif tag == "time":
+            self._first("time", _attr(attrs, "datetime") or "")
+        elif tag == "a" and _attr(attrs, "href") is not None:
+            self._first("href", _attr(attrs, "href"))
 
     def handle_endtag(self, tag):
         if tag in RAW:
             self.raw = max(0, self.raw - 1)
-            return
-        if self.cur is None:
-            return
-        if self.heading is not None and tag == self.heading[0]:
-            self.cur[tag] = "".join(self.heading[1]).strip()
-            self.heading = None
-        elif tag == "article":
-            self.depth -= 1
-            if self.depth == 0:
-                self._finish()
+        elif self.heading is not None and tag in (self.heading[0], "article"):
+            self._end_heading()
+        if tag == "article" and self.open:
+            self.open.pop()
 
     def handle_data(self, data):
         if self.raw == 0 and self.heading is not None:
             self.heading[1].append(data)
 
-    def _finish(self):
-        if self.heading is not None:
-            self.cur[self.heading[0]] = "".join(self.heading[1]).strip()
-            self.heading = None
-        self.articles.append(self.cur)
-        self.cur = None
+    def _end_heading(self):
+        self._first(self.heading[0], "".join(self.heading[1]).strip())
+        self.heading = None
 
     def close(self):
         super().close()
-        if self.cur is not None:
-            self._finish()
+        if self.heading is not None:
+            self._end_heading()
 
 
 def articles(html: str | None) -> list[tuple[int, str | None, str | None, str | None]]:

@@ -38,6 +38,10 @@ def test_links_body_and_articles():
     listing = ("<body><article><h3>Iran <i>tanker</i></h3><time datetime='2024-05-01T00:00'>x</time>"
                "<a href='/a'>a</a><a href='/b'>b</a></article><article><p>none</p></article></body>")
     assert articles(listing) == [(0, "Iran tanker", "2024-05-01T00:00", "/a"), (1, None, None, None)]
+    nested = ("<article><h2>Outer</h2><article><h3>Gulf</h3><a href='/in'>x</a></article>"
+              "<time datetime='2024-05-02'></time><a href='/out'>y</a></article><article><h2>Last")
+    assert articles(nested) == [(0, "Outer", "2024-05-02", "/in"), (1, "Gulf", None, "/in"),
+                                (2, "Last", None, None)]
 
 
 def test_table_job(spark):
