@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+from collections import Counter
 
+from riskpanel.llm.queries import rule_verdicts
 from riskpanel.llm.quality_rules import fit_rules, judge, measure, vote
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -22,7 +25,8 @@ def counts(text: str | None) -> tuple:
     words = WORD.findall(text)
     lines = [x for x in text.split("\n") if WORD.search(x)]
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
-    covered = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(3)}
+    found = Counter(windows)
+    covered = {i + j for i, w in enumerate(windows) if found[w] > 1 for j in range(3)}
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
             len(lines) - len(set(lines)), len(covered))
 
@@ -55,6 +59,20 @@ def test_rules_find_bad_texts_without_labels(spark):
     assert 0.8 < model.good_share < 0.9
 
 
+def test_query_over_odd_rows(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    got = rule_verdicts(spark, root).collect()
+    assert sorted(r.doc_id for r in got) == sorted(texts)
+    short = [r for r in got if len(texts[r.doc_id] or "") < 5_000]
+    assert len(short) > 100
+    for r in short:
+        expected = counts(texts[r.doc_id])
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected
+        assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
+        assert not (r.kept and r.base_failed)
+
+
 def test_no_texts(spark):
     voted = vote(measure(spark.createDataFrame([], "doc_id long, text string")))
     assert judge(voted, fit_rules(voted)).count() == 0
