@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskpanel.session import materialize
+
 
 def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
     return [f.name for f in df.schema.fields
@@ -46,6 +48,51 @@ def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
              "max")
 
 
+def exact_quantiles(df: DataFrame, by: list[str], value: str,
+                    quantiles: dict[str, float]) -> DataFrame:
+    """Row count ``n`` and exact, linearly interpolated quantiles of a large column per group.
+
+    Equal values are counted first, then sorted over many tasks.  The row totals of those sorted
+    parts tell which of them hold the wanted ranks, and only these are ranked row by row.  So no task
+    holds all values of a group, however large it is.  Null values are left out; a group
+    without any value has no row.  Groups with a null key count like others.
+    """
+    key = F.struct(*by)
+    counts = df.filter(F.col(value).isNotNull()) \
+        .groupBy(key.alias("key"), F.col(value).cast("double").alias("v")) \
+        .agg(F.count(F.lit(1)).alias("rows"))
+    # the checkpoint fixes which values lie in which part
+    parts = materialize(counts.repartitionByRange("key", "v")
+                        .withColumn("part", F.spark_partition_id()))
+    group = Window.partitionBy("key")
+    earlier = group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = parts.groupBy("key", "part").agg(F.sum("rows").alias("held")) \
+        .withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0))) \
+        .withColumn("n", F.sum("held").over(group))
+    ranks = [(name, q * (F.col("n") - 1)) for name, q in quantiles.items()]
+
+    def holds(start, size):
+        return [(F.floor(r) < start + size) & (F.ceil(r) >= start) for _, r in ranks]
+
+    wanted = totals.filter(F.array_contains(F.array(*holds(F.col("before"), F.col("held"))), True)) \
+        .select(F.col("key").alias("in_key"), F.col("part").alias("in_part"), "before", "n")
+    within = Window.partitionBy("key", "part").orderBy("v")
+    ranked = parts.join(wanted, F.col("key").eqNullSafe(F.col("in_key"))
+                        & (F.col("part") == F.col("in_part"))) \
+        .withColumn("start", F.col("before") + F.sum("rows").over(within) - F.col("rows"))
+
+    def at(rank):
+        return F.max(F.when((F.col("start") <= rank) & (rank < F.col("start") + F.col("rows")),
+                            F.col("v")))
+
+    ends = ranked.groupBy("key", "n").agg(*(
+        F.struct(at(F.floor(r)).alias("low"), at(F.ceil(r)).alias("high")).alias(name)
+        for name, r in ranks))
+    return ends.select("key.*", "n", *(
+        (F.col(f"{name}.low") + (r - F.floor(r)) * (F.col(f"{name}.high") - F.col(f"{name}.low")))
+        .alias(name) for name, r in ranks))
+
+
 def histogram(df: DataFrame, cols: list[str], bins: int = 30) -> DataFrame:
     """Equal-width bins per column; the last bin also holds the maximum; empty bins are kept."""
     long = melt(df, cols).filter(F.col("v").isNotNull())

@@ -82,3 +82,33 @@ def silences(positions: DataFrame, hours: int = 24) -> DataFrame:
     gap = F.unix_micros("next.time") - F.unix_micros("last.time")
     return ends.withColumn("next", following).withColumn("gap_hours", gap / 3_600_000_000) \
         .filter(gap > hours * 3_600_000_000).select("mmsi", "last", "next", "gap_hours")
+
+
+def zone_visits(placed: DataFrame, hours: int = 24) -> DataFrame:
+    """Each vessel's stays in a zone: successive messages there, at most ``hours`` apart.
+
+    ``placed`` holds ``msg_id``, ``mmsi``, ``sent_at`` and ``zone`` (null outside all zones), one row
+    per message.  Messages are first joined to runs within each hour, then the runs of a vessel to
+    visits.  A vessel that sends very many messages is thus spread over many tasks.
+    """
+    point = F.struct(F.col("sent_at").alias("time"), "msg_id")
+    rows = placed.select("mmsi", "zone", point.alias("first"), point.alias("last"),
+                         F.lit(1).cast("long").alias("n"),
+                         F.floor(F.unix_micros("sent_at") / 3_600_000_000).alias("hour"))
+    for keys in (["mmsi", "hour"], ["mmsi"]):
+        order = Window.partitionBy(*keys).orderBy("first")
+        before = F.lag(F.struct("zone", "last")).over(order)
+        gap = F.unix_micros("first.time") - F.unix_micros("before.last.time")
+        new = F.col("before").isNull() | ~F.col("zone").eqNullSafe(F.col("before.zone")) \
+            | (gap > hours * 3_600_000_000)
+        rows = rows.withColumn("before", before).withColumn("new", new.cast("int")) \
+            .withColumn("run", F.sum("new").over(order)) \
+            .groupBy(*keys, "run", "zone").agg(F.min("first").alias("first"),
+                                               F.max("last").alias("last"), F.sum("n").alias("n"))
+    stay = F.unix_micros("last.time") - F.unix_micros("first.time")
+    following = F.lead("zone").over(Window.partitionBy("mmsi").orderBy("first"))
+    return rows.filter("zone is not null").select(
+        F.col("first.msg_id").alias("first_msg_id"), "mmsi", "zone",
+        F.col("first.time").alias("arrived_at"), F.col("last.time").alias("left_at"),
+        (stay / 3_600_000_000).alias("hours"), F.col("n").alias("n_messages"),
+        following.alias("next_zone"))

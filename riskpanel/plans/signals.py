@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from riskpanel.functions.columns import utc_date
 from riskpanel.operators.geo import assign_zone, near
 from riskpanel.operators.panel import runs_of_days
-from riskpanel.operators.vessels import silences
+from riskpanel.operators.profile import exact_quantiles
+from riskpanel.operators.vessels import message_rows, silences, zone_visits
 from riskpanel.plans import common as C
 from riskpanel.plans.panel import zone_daily_activity
 from riskpanel.session import read_table
@@ -78,3 +79,24 @@ def escalation_episodes(spark: SparkSession, root: str) -> DataFrame:
         *(F.sum(c).alias(c) for c in sums), F.max("severity_max").alias("severity_max"),
     ).select("zone", "start_date", "end_date", "n_days", "n_alto", "n_violent", "fatalities",
              "n_incidents", "severity_max", "n_news_conflict")
+
+
+def vessel_zone_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Every vessel's visits to each zone: when it came, how long it stayed and where it went next."""
+    positions = vessel_positions(read_table(spark, root, "ship_messages")).dropDuplicates(["msg_id"])
+    return zone_visits(assign_zone(positions, read_table(spark, root, "zones"), "lat", "lon",
+                                   keep_unplaced=True))
+
+
+def vessel_speed_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Usual vessel speeds per zone and month, against which a slow-down shows.
+
+    Quartiles are exact and over all position reports, however many one vessel sends.
+    """
+    reports = message_rows(read_table(spark, root, "ship_messages")) \
+        .filter("t = 'PositionReport' and sog is not null") \
+        .select("msg_id", "fecha", "lat", "lon", "sog").distinct()
+    placed = assign_zone(reports, read_table(spark, root, "zones"), "lat", "lon") \
+        .withColumn("month", F.trunc("fecha", "month"))
+    return exact_quantiles(placed, ["zone", "month"], "sog", {"p25": 0.25, "p50": 0.5, "p75": 0.75}) \
+        .withColumnRenamed("n", "n_reports")

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskpanel.operators.geo import near
-from riskpanel.operators.vessels import silences
+from riskpanel.operators.profile import exact_quantiles
+from riskpanel.operators.vessels import silences, zone_visits
 from riskpanel.plans import common, panel, signals
 from riskpanel.sources.ships import vessel_positions
 
@@ -94,3 +95,33 @@ def test_only_strict_json_is_read(spark):
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "msg_id long, value string") \
         .withColumn("received_at", F.current_timestamp())
     assert [r.mmsi for r in vessel_positions(rows).collect()] == [1]
+
+
+def test_exact_quantiles_equal_percentile_with_a_large_group(spark):
+    # group 0 holds most rows; many ties, a null key, null values and groups of one and two rows
+    rows = spark.range(20000).select(
+        F.when(F.col("id") < 15000, 0).when(F.col("id") < 19990, F.col("id") % 7)
+         .when(F.col("id") < 19992, None).when(F.col("id") < 19993, 100).otherwise(101).alias("g"),
+        F.when(F.col("id") % 11 > 0, F.when(F.col("id") % 3 == 0, 5.5).otherwise(
+            F.sin(F.col("id").cast("double")) * F.col("id"))).alias("x"))
+    shares = {"low": 0.0, "p10": 0.1, "p25": 0.25, "p50": 0.5, "p99": 0.99, "high": 1.0}
+    got = {r.g: r for r in exact_quantiles(rows, ["g"], "x", shares).collect()}
+    want = rows.filter("x is not null").groupBy("g").agg(
+        F.count("x").alias("n"), F.percentile("x", list(shares.values())).alias("q")).collect()
+    assert got.keys() == {r.g for r in want}
+    for r in want:
+        assert got[r.g].n == r.n
+        assert [got[r.g][name] for name in shares] == pytest.approx(r.q)
+    assert exact_quantiles(rows.filter("false"), ["g"], "x", shares).count() == 0
+
+
+def test_visits_end_with_a_long_gap_another_zone_or_open_sea(spark):
+    start = dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc)
+    track = [(0, "a"), (0, "a"), (0.6, "a"), (24.6, "a"), (48.7, "a"), (49, "b"), (49.1, None),
+             (49.2, "b"), (49.3, "a")]
+    rows = [(i, 1, start + dt.timedelta(hours=h), zone) for i, (h, zone) in enumerate(track)]
+    got = zone_visits(spark.createDataFrame(
+        rows[::-1], "msg_id long, mmsi long, sent_at timestamp, zone string")).collect()
+    assert sorted((r.first_msg_id, r.zone, round(r.hours, 6), r.n_messages, r.next_zone)
+                  for r in got) == [(0, "a", 24.6, 4, "a"), (4, "a", 0, 1, "b"), (5, "b", 0, 1, "b"),
+                                    (7, "b", 0, 1, "a"), (8, "a", 0, 1, None)]
