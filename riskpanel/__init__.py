@@ -5,4 +5,4 @@ The package is a set of ``DataFrame -> DataFrame`` operators (``operators``,
 ready-made jobs that read a folder of landed tables (``plans``).
 """
 
-__version__ = "0.1.2"
+__version__ = "0.2.0"

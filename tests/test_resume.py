@@ -35,6 +35,25 @@ def test_backfill_resumes_without_repeats(spark, sf001):
     assert stored.count() == stored.select("GlobalEventID").distinct().count()
 
 
+def test_days_loaded_backwards_keep_the_oldest_copy(spark):
+    # (id, DATEADDED, day): the second day holds nothing but newer copies of the first day's events
+    rows = spark.createDataFrame(
+        [(1, 10, 1), (2, 11, 1), (1, 20, 2), (2, 21, 2), (2, 30, 3), (3, 31, 3), (3, 31, 3),
+         (4, 5, 3), (4, 6, 1), (None, 7, 1)], "id int, DATEADDED int, day int")
+    table = tempfile.mkdtemp(prefix="run-backwards-", dir="/tmp") + "/t"
+
+    def load(days):
+        return sorted(map(tuple, append_days(
+            spark, rows.filter(F.col("day").isin(days)), table, "day", "id",
+            lambda df: first_added(df, "id"), max_days=1).collect()))
+
+    assert load([3]) == [(2, 30, 3), (3, 31, 3), (4, 5, 3)]
+    assert load([2, 3]) == [(1, 20, 2), (2, 21, 2), (3, 31, 3), (4, 5, 3)]
+    want = [(1, 10, 1), (2, 11, 1), (3, 31, 3), (4, 5, 3)]
+    assert load([1, 2, 3]) == want == load([1, 2, 3])
+    assert {r.day for r in spark.read.parquet(table).select("day").distinct().collect()} == {1, 2, 3}
+
+
 def test_stream_restart_adds_nothing(spark, sf001):
     first = streams.ship_stream_capture(spark, sf001).count()
     second = streams.ship_stream_capture(spark, sf001)

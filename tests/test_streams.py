@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -84,3 +85,38 @@ def test_live_news_files_in_order_with_restart(spark, sf001):
     assert stored.count() == stored.select("GlobalEventID").distinct().count() == want.count()
     pairs = {(r.GlobalEventID, r.DATEADDED) for r in got.collect()}
     assert pairs == {(r.GlobalEventID, r.DATEADDED) for r in want.collect()}
+    # a copy that lands again later is not written again, an older one replaces the first
+    late = want.limit(2).withColumn("DATEADDED", F.col("DATEADDED") + 1).unionByName(
+        want.orderBy(F.desc("GlobalEventID")).limit(1).withColumn("DATEADDED", F.lit(1).cast("long")))
+    _land(late, landing, "c.parquet")
+    last = run()
+    assert last.count() == want.count() and last.filter("DATEADDED = 1").count() == 1
+    assert spark.read.parquet(f"{work}/t").count() == want.count() + 1
+
+
+def test_a_stop_while_the_daily_table_is_written_loses_no_day(spark, sf001):
+    msgs = spark.read.parquet(f"{sf001}/ship_messages.parquet").filter("received_at < '2024-03-01'")
+    zones = spark.read.parquet(f"{sf001}/zones.parquet")
+    work = tempfile.mkdtemp(prefix="run-crash-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+
+    def run(state):
+        rows = jobs.vessel_traffic_stream(spark, landing, zones, f"{work}/{state}/messages",
+                                          f"{work}/{state}/daily", f"{work}/{state}/progress")
+        return sorted(map(tuple, rows.collect()), key=str)
+
+    assert run("whole") == []
+    _land(msgs.filter("msg_id % 2 = 0"), landing, "a.parquet")
+    run("whole")
+    _land(msgs.filter("msg_id % 2 = 1 and received_at < '2024-02-10'"), landing, "b.parquet")
+    want = run("whole")
+    # the state after a stop: one month's new slot is missing and the batch isn't committed
+
+    def unfinished(folder, names):
+        if folder.endswith("commits"):
+            return [n for n in names if n.strip(".").startswith("1")]
+        return ["slot=1"] if folder.endswith("month=2024-01-01") else []
+
+    shutil.copytree(f"{work}/whole", f"{work}/stopped", ignore=unfinished)
+    assert run("stopped") == want
