@@ -36,6 +36,11 @@ def quality_weight(text: Column) -> Column:
     return F.coalesce(F.greatest(1 - 5 * share, F.lit(0.1)), F.lit(0.1))
 
 
+def key_range(key: Column) -> Column:
+    """Range of a sampling key, rising with it.  None holds over 0.05 % of a source at any weight."""
+    return F.floor(key / (1 + key) * KEY_RANGES).cast("int")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
                    most: int = MOST_EPOCHS) -> DataFrame:
     """Add to each ``source`` and ``source_size`` the words that the mix shall take from it.
@@ -79,8 +84,7 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / (1 << 52)
     keyed = docs.select(*names, word_count(F.col("text")).alias("size"),
                         (-F.log(uniform) / quality_weight(F.col("text"))).alias("__key"))
-    keyed = keyed.withColumn(
-        "__range", F.floor((1 - F.exp(-F.col("__key"))) * KEY_RANGES).cast("int"))
+    keyed = keyed.withColumn("__range", key_range(F.col("__key")))
     light = materialize(keyed.select("source", "size", "__key", "__range"))
 
     ranges = materialize(light.groupBy("source", "__range").agg(F.sum("size").alias("words")))

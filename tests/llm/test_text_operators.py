@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskpanel.llm.bpe import Tokenizer, encode_documents
 from riskpanel.llm.elias_fano import EliasFano
 from riskpanel.llm.language import fit_languages, identify_languages
-from riskpanel.llm.mixing import mix_sources, source_targets
+from riskpanel.llm.mixing import key_range, mix_sources, source_targets
 from riskpanel.llm.near_duplicates import near_duplicates
 from riskpanel.llm.quality import fit_quality, score_quality
 from riskpanel.llm.queries import tokenizer_file
@@ -168,6 +168,16 @@ def test_mix_comes_near_its_targets(spark):
     assert mix_sources(odd_docs(spark)).count() == len(ODD) + 2
 
 
+@pytest.mark.parametrize("weight", [0.1, 0.3, 1.0])
+def test_key_ranges_stay_small_and_in_order(spark, weight):
+    keys = spark.range(200_000).select((-F.log((F.col("id") + 0.5) / 200_000) / weight).alias("key")) \
+        .groupBy(key_range(F.col("key")).alias("range")).agg(
+            F.count("key").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    rows = keys.orderBy("range").collect()
+    assert max(r.n for r in rows) <= 0.0005 * 200_000
+    assert all(a.high < b.low for a, b in zip(rows, rows[1:]))
+
+
 def test_quality_on_held_out_labels(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
