@@ -68,8 +68,15 @@ class EliasFano:
                 return (high << self.width) | int(self._low_bits(i, 1)[0])
             left, byte, skip = left - len(ones), byte + 64, 0
 
-    def values(self) -> np.ndarray:
-        """All values."""
-        ones = np.flatnonzero(np.unpackbits(self._high, bitorder="little"))
-        high = (ones - np.arange(self.count)).astype(np.uint64)
-        return (high << np.uint64(self.width)) | self._low_bits(0, self.count)
+    def select_range(self, first: int, count: int) -> np.ndarray:
+        """Values number ``first`` to ``first + count - 1``, decoding none far from them."""
+        if not count:
+            return np.zeros(0, np.uint64)
+        if not 0 <= first < first + count <= self.count:
+            raise IndexError(first, count)
+        start, after = int(self._samples[first // SAMPLE]), -(-(first + count) // SAMPLE)
+        stop = int(self._samples[after]) // 8 if after < len(self._samples) else len(self._high)
+        bits = np.unpackbits(self._high[start // 8:stop + 1], bitorder="little")
+        ones = np.flatnonzero(bits[start % 8:])[first % SAMPLE:first % SAMPLE + count] + start
+        high = (ones - np.arange(first, first + count)).astype(np.uint64)
+        return (high << np.uint64(self.width)) | self._low_bits(first, count)

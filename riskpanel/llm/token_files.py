@@ -23,6 +23,8 @@ HEADER = "token-file {width} {nulls:>12} {tokens:>20}\n"
 HEADER_BYTES = len(HEADER.format(width=2, nulls=0, tokens=0))
 #: A file is closed once it holds this many ids; a longer document gets a file of its own.
 FILE_IDS = 1 << 22
+#: Documents of a file that are read at once.
+BLOCK_DOCS = 4096
 
 
 def packed(doc_ids: list[int | None], ids: list[np.ndarray], width: int) -> bytes:
@@ -37,17 +39,24 @@ def packed(doc_ids: list[int | None], ids: list[np.ndarray], width: int) -> byte
         EliasFano.encode(starts), *(i.astype(f"<u{width}").tobytes() for i in ids)])
 
 
-def unpacked(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
-    """Document ids, first positions (and the end), and all ids of one file."""
+def unpacked(data: bytes) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
+    """Document ids, first positions (and the end) and token ids of one file, in blocks of documents.
+
+    The coded bounds stay as they are; each block selects its own offsets from them.
+    """
     _, width, nulls, _ = data[:HEADER_BYTES].split()
-    at = HEADER_BYTES
+    at, nulls = HEADER_BYTES, int(nulls)
     base = int(np.frombuffer(data, np.int64, 1, at)[0])
     named = EliasFano(data[at + 8:])
     at += 8 + named.size
     bounds = EliasFano(data[at:])
-    starts = bounds.values().astype(np.int64)
-    ids = np.frombuffer(data, f"<u{int(width)}", int(starts[-1]), at + bounds.size)
-    return [None] * int(nulls) + [base + int(v) for v in named.values()], starts, ids
+    ids = np.frombuffer(data, f"<u{int(width)}", bounds.select(bounds.count - 1), at + bounds.size)
+    for first in range(0, bounds.count - 1, BLOCK_DOCS):
+        count = min(BLOCK_DOCS, bounds.count - 1 - first)
+        starts = bounds.select_range(first, count + 1).astype(np.int64)
+        bare = min(max(nulls - first, 0), count)
+        names = named.select_range(max(first - nulls, 0), count - bare)
+        yield [None] * bare + [base + int(v) for v in names], starts, ids[starts[0]:starts[-1]]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
@@ -122,17 +131,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for before, data in zip(batch.column("start").to_pylist(), batch.column("content")):
-                names, starts, ids = unpacked(data.as_buffer().to_pybytes())
-                for a, b in row_slices(starts * 4):
-                    wide = ids[starts[a]:starts[b]].astype("<u4")
-                    bounds = (starts[a:b + 1] - starts[a]) * 4
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(names[a:b], pa.int64()), pa.array(before + starts[a:b]),
-                        pa.array(np.diff(starts[a:b + 1])),
-                        pa.LargeBinaryArray.from_buffers(
-                            pa.large_binary(), b - a,
-                            [None, pa.py_buffer(bounds), pa.py_buffer(wide)]).cast(pa.binary()),
-                    ], names=["doc_id", "start", "n_tokens", "ids"])
+                for names, starts, ids in unpacked(data.as_buffer().to_pybytes()):
+                    bounds = starts - starts[0]
+                    for a, b in row_slices(bounds * 4):
+                        wide = ids[bounds[a]:bounds[b]].astype("<u4")
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array(names[a:b], pa.int64()), pa.array(before + starts[a:b]),
+                            pa.array(np.diff(starts[a:b + 1])),
+                            pa.LargeBinaryArray.from_buffers(
+                                pa.large_binary(), b - a,
+                                [None, pa.py_buffer((bounds[a:b + 1] - bounds[a]) * 4),
+                                 pa.py_buffer(wide)]).cast(pa.binary()),
+                        ], names=["doc_id", "start", "n_tokens", "ids"])
 
     index = spark.read.parquet(f"{path}/index").select("file", "start")
     return _files(spark, path).join(index, "file").select("start", "content").mapInArrow(

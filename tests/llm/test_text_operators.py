@@ -19,7 +19,7 @@ from riskpanel.llm.quality import fit_quality, score_quality
 from riskpanel.llm.queries import tokenizer_file
 from riskpanel.llm.sampling import fold
 from riskpanel.llm.sharding import shuffle_into_shards
-from riskpanel.llm.token_files import read_token_files, write_token_files
+from riskpanel.llm.token_files import packed, read_token_files, unpacked, write_token_files
 
 # made up for the tests: null, empty, blank, short, odd characters and a long text without spaces
 ODD = [None, "", " \t\n", "one", "One two three", "ÉTÉ Σας ́x 漢字 \x1c|", "x" * 50_000,
@@ -98,7 +98,10 @@ def test_elias_fano_round_trip():
     for count, most in [(0, 1), (1, 0), (1, 2**40), (700, 3), (3000, 10**9), (900, 10**4)]:
         values = np.sort(random_.integers(0, most + 1, count))
         coded = EliasFano(EliasFano.encode(values) + b"more")
-        assert coded.values().tolist() == values.tolist()
+        assert coded.select_range(0, count).tolist() == values.tolist()
+        for first in range(0, count, 97):
+            part = min(300, count - first)
+            assert coded.select_range(first, part).tolist() == values[first:first + part].tolist()
         assert [coded.select(i) for i in range(0, count, 37)] == values[::37].tolist()
 
 
@@ -116,6 +119,16 @@ def test_token_files_round_trip(spark):
         start += len(ids) // 4
 
 
+def test_a_token_file_is_read_in_blocks():
+    names = [None] * 5000 + list(range(-3, 8997, 2))
+    ids = [np.arange(i % 4, dtype=np.uint32) for i in range(len(names))]
+    blocks = list(unpacked(packed(names, ids, 2)))
+    assert len(blocks) == 3 and [n for block in blocks for n in block[0]] == names
+    got = [part.tolist() for _, starts, held in blocks
+           for part in np.split(held, (starts - starts[0])[1:-1])]
+    assert got == [i.tolist() for i in ids]
+
+
 def test_no_documents_give_no_token_files(spark):
     path = tempfile.mkdtemp(prefix="run-") + "/t"
     write_token_files(odd_docs(spark).limit(0), path, tokenizer_file(), end_id=1)
