@@ -7,9 +7,10 @@ per feature), then applied everywhere as Column arithmetic, so scoring stays JVM
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskpanel.operators.panel import risk_code, series_window
@@ -94,8 +95,21 @@ class Scaler:
 
 def fit_standard(train: DataFrame, features: list[str]) -> Scaler:
     """Mean and population deviation per feature; a constant feature gets scale 1."""
-    row = train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)],
-                    *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(features)]).first()
+    return _standard(train.agg(*_moments(features)).first(), features)
+
+
+def fit_standard_by(train: DataFrame, features: list[str], by: str) -> dict[int, Scaler]:
+    """``fit_standard`` for the rows of each value of ``by``, in one pass."""
+    return {row[by]: _standard(row, features)
+            for row in train.groupBy(by).agg(*_moments(features)).collect()}
+
+
+def _moments(features: list[str]) -> list[Column]:
+    return [*[F.avg(c).alias(f"m{i}") for i, c in enumerate(features)],
+            *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(features)]]
+
+
+def _standard(row: Row, features: list[str]) -> Scaler:
     shift = [float(row[f"m{i}"] or 0.0) for i in range(len(features))]
     scale = [float(row[f"s{i}"] or 0.0) for i in range(len(features))]
     return Scaler(features, shift, [s if s > 0 else 1.0 for s in scale], "standard")
@@ -149,11 +163,25 @@ def same_day_shock(df: DataFrame, fatalities: str, events: str, keys=None,
 
 def anova_f(train: DataFrame, features: list[str], label: str = "target") -> list[float]:
     """One-way ANOVA F per feature, (SSB/(c-1)) / (SSW/(n-c)); undefined gives NaN."""
-    stats = train.groupBy(label).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(c).alias(f"s{i}") for i, c in enumerate(features)],
-        *[F.sum(F.col(c) * F.col(c)).alias(f"q{i}") for i, c in enumerate(features)],
-    ).collect()
+    return _f_scores(train.groupBy(label).agg(*_power_sums(features)).collect(), features)
+
+
+def anova_f_by(train: DataFrame, features: list[str], by: str, label: str = "target"
+               ) -> dict[int, list[float]]:
+    """``anova_f`` for the rows of each value of ``by``, in one pass."""
+    stats = defaultdict(list)
+    for row in train.groupBy(by, label).agg(*_power_sums(features)).collect():
+        stats[row[by]].append(row)
+    return {key: _f_scores(rows, features) for key, rows in stats.items()}
+
+
+def _power_sums(features: list[str]) -> list[Column]:
+    return [F.count(F.lit(1)).alias("n"),
+            *[F.sum(c).alias(f"s{i}") for i, c in enumerate(features)],
+            *[F.sum(F.col(c) * F.col(c)).alias(f"q{i}") for i, c in enumerate(features)]]
+
+
+def _f_scores(stats: list[Row], features: list[str]) -> list[float]:
     c = len(stats)
     n = sum(r["n"] for r in stats)
     out = []

@@ -8,9 +8,14 @@ number for panels) which also breaks distance ties towards earlier days.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -18,21 +23,26 @@ from pyspark.sql import functions as F
 
 from riskpanel.models import bayes, features as FE, neighbors as NB
 from riskpanel.models.metrics import CLASSES
+from riskpanel.session import materialize, scratch_path, write_table
 
 
 def class_weights(train: DataFrame, label: str = "target") -> dict[int, float]:
     """Balanced weights n / (classes * n_c) for the classes present."""
-    counts = {int(r[label]): r["n"] for r in
-              train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    return balanced_weights({int(r[label]): r["n"] for r in train.groupBy(label).agg(
+        F.count(F.lit(1)).alias("n")).collect()})
+
+
+def balanced_weights(counts: dict[int, int]) -> dict[int, float]:
     n = sum(counts.values())
     return {c: n / (len(counts) * m) for c, m in counts.items()}
 
 
-def stable_order(df: DataFrame, key: str = "rid") -> DataFrame:
+def stable_order(df: DataFrame, key: str = "rid", partitions: int | None = None) -> DataFrame:
     """Rows hash-partitioned and sorted by a unique key, so seeded samplers see the same rows
     in the same order on every run (bagging and k-means seeding depend on row order)."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).sortWithinPartitions(key)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.coalesce(1) if n == 1 else df.repartition(n, key)
+    return dealt.sortWithinPartitions(key)
 
 
 def with_weights(df: DataFrame, weights: dict[int, float], label: str = "target",
@@ -225,14 +235,81 @@ def fit_forest(train: DataFrame, features: list[str], n_select: int = 15, trees:
     return FittedForest(selected, scaler, model)
 
 
+@dataclass
+class ForestSet:
+    """Resampled training rows of one forest, with the preprocessing that made them."""
+    selected: list[str]
+    scaler: FE.Scaler
+    rows: DataFrame
+    columns: list[str]
+    counts: dict[int, int]
+
+    def fit(self, trees: int = 200, depth: int = 8, seed: int = 42) -> FittedForest:
+        """A class-weighted forest, on as many partitions as its rows need."""
+        model = _forest(self.rows, self.columns, balanced_weights(self.counts), trees, depth, seed,
+                        math.ceil(sum(self.counts.values()) / ROWS_PER_PARTITION))
+        return FittedForest(self.selected, self.scaler, model)
+
+
+ROWS_PER_PARTITION = 20_000
+
+
+def forest_sets(train: DataFrame, features: list[str], by: str, n_select: int = 15,
+                smote_k: int = 5, seed: int = 42) -> dict[int, ForestSet]:
+    """What ``fit_forest`` does before the fit, for the training set of each value of ``by``.
+
+    All sets go through each step together, so the number of Spark jobs doesn't grow with them.
+    """
+    spark = train.sparkSession
+    scores = FE.anova_f_by(train, features, by)
+    picks, scalers = {}, {}
+    for key, full in FE.fit_standard_by(train, features, by).items():
+        selected = FE.select_k_best(scores[key], features, min(n_select, len(features)))
+        picks[key] = [features.index(f) for f in selected]
+        scalers[key] = FE.Scaler(selected, [full.shift[i] for i in picks[key]],
+                                 [full.scale[i] for i in picks[key]])
+    fitted = spark.createDataFrame(
+        [(key, picks[key], s.shift, s.scale) for key, s in scalers.items()],
+        f"{by} {train.schema[by].dataType.simpleString()}, pick array<int>, shift array<double>, "
+        "scale array<double>")
+    columns = [f"x{i}" for i in range(min(n_select, len(features)))]
+    z = materialize(train.withColumn("__v", FE.vector_of(features)).join(F.broadcast(fitted), by)
+                    .select(by, "rid", "target", *[
+                        ((F.get("__v", F.col("pick")[i]) - F.col("shift")[i]) / F.col("scale")[i])
+                        .alias(c) for i, c in enumerate(columns)]))
+    resampled = NB.tomek_clean(NB.smote(z, columns, k=smote_k, seed=seed, by=[by]), columns,
+                               by=[by])
+    # a folder per set, so that each fit reads its own rows only
+    stored = write_table(resampled.hint("rebalance", by), scratch_path(spark, "forest-sets"), [by])
+    counts = {key: {} for key in scalers}
+    for r in stored.groupBy(by, "target").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[r[by]][r["target"]] = r["n"]
+    return {key: ForestSet(scaler.features, scaler, stored.filter(F.col(by) == key), columns,
+                           counts[key]) for key, scaler in scalers.items()}
+
+
+class _ForestModel(RandomForestClassificationModel):
+    """A forest that wraps its trees for Python only when asked.
+
+    As a cached property, ``trees`` counts as a parameter and is read whenever a model is made,
+    which takes thousands of calls to the JVM.
+    """
+    trees = property(lambda self: RandomForestClassificationModel.trees.func(self))
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def _forest(train: DataFrame, features: list[str], weights: dict[int, float], trees: int,
-            depth: int, seed: int):
+            depth: int, seed: int, partitions: int | None = None):
     vec = VectorAssembler(inputCols=features, outputCol="__v").transform(
-        stable_order(with_weights(train, weights)))
-    return RandomForestClassifier(featuresCol="__v", labelCol="target", weightCol="w",
-                                  predictionCol="__pred", rawPredictionCol="__raw",
-                                  probabilityCol="__prob", numTrees=trees, maxDepth=depth,
-                                  featureSubsetStrategy="sqrt", seed=seed, maxBins=128).fit(vec)
+        stable_order(with_weights(train, weights), partitions=partitions))
+    return _ForestClassifier(featuresCol="__v", labelCol="target", weightCol="w",
+                             predictionCol="__pred", rawPredictionCol="__raw",
+                             probabilityCol="__prob", numTrees=trees, maxDepth=depth,
+                             featureSubsetStrategy="sqrt", seed=seed, maxBins=128).fit(vec)
 
 
 #: Weights for classes whose costs are known, instead of weights from their frequencies.

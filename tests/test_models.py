@@ -223,3 +223,40 @@ def test_shock_models_are_fitted_once_and_agree_with_their_alerts(spark, sf001):
         assert clean[name] == pytest.approx(next(r.accuracy for r in rows if r.split == "test"))
     check = models.extreme_value_check(spark, sf001).collect()
     assert len(check) == 1 and check[0].passed == (check[0].risk == "ALTO")
+
+
+def test_learning_curve_covers_every_size_in_few_jobs(spark, sf001):
+    def last_job():
+        spark.range(1).count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    before = last_job()
+    rows = evaluation.learning_curve(spark, sf001).orderBy("train_fraction").collect()
+    assert last_job() - before < 1200
+    assert [r.train_fraction for r in rows] == [i / 10 for i in range(1, 11)]
+    rests = [358 - 72] * 3 + [358 - 71] * 2  # rows outside each of five folds
+    assert [r.n_train for r in rows] == [
+        pytest.approx(sum(n * i // 10 for n in rests) / 5) for i in range(1, 11)]
+    for r in rows:
+        assert 0 <= r.test_accuracy <= 1 and 0 <= r.train_accuracy <= 1
+        assert r.gap == pytest.approx(r.train_accuracy - r.test_accuracy)
+    assert [r.passed for r in rows] == [None] * 9 + [rows[-1].gap < 0.15]
+
+
+def test_training_sets_resampled_together_equal_each_one_alone(spark):
+    from riskpanel.models import neighbors as NB
+
+    random = np.random.default_rng(4)
+    rows = [(g, i, int(i % 7 == 0) + int(i % 11 == 0), *map(float, random.normal(size=2)))
+            for g, n in ((1, 40), (2, 65)) for i in range(n)]
+    df = spark.createDataFrame(rows, "part int, rid long, target int, a double, b double")
+
+    def resample(rows, by=()):
+        grown = NB.smote(rows, ["a", "b"], by=list(by))
+        return NB.tomek_clean(grown, ["a", "b"], by=list(by))
+
+    together = resample(df, ["part"])
+    for part in (1, 2):
+        of_part = F.col("part") == part
+        alone = {tuple(r) for r in resample(df.filter(of_part).drop("part")).collect()}
+        assert alone == {tuple(r) for r in together.filter(of_part).drop("part").collect()}
